@@ -47,11 +47,11 @@ timed AS (
 SCORES = TIMED + """,
 zs AS (
   SELECT *,
-    coalesce((ThrottleJerk_1s_mean - avg(ThrottleJerk_1s_mean) OVER d) / nullif(stddev_samp(ThrottleJerk_1s_mean) OVER d, 0), 0) AS z_ThrottleJerk,
-    coalesce((SteerEntropy_10s_mean - avg(SteerEntropy_10s_mean) OVER d) / nullif(stddev_samp(SteerEntropy_10s_mean) OVER d, 0), 0) AS z_SteerEntropy,
-    coalesce((MicroVariability_mean - avg(MicroVariability_mean) OVER d) / nullif(stddev_samp(MicroVariability_mean) OVER d, 0), 0) AS z_MicroVar,
-    coalesce((BrakeSpikeRate_5s_mean - avg(BrakeSpikeRate_5s_mean) OVER d) / nullif(stddev_samp(BrakeSpikeRate_5s_mean) OVER d, 0), 0) AS z_BrakeSpike,
-    coalesce((speed_std - avg(speed_std) OVER d) / nullif(stddev_samp(speed_std) OVER d, 0), 0) AS z_SpeedVar
+    coalesce((ThrottleJerk_1s_mean - avg(ThrottleJerk_1s_mean) OVER d) / (CASE WHEN round(stddev_samp(ThrottleJerk_1s_mean) OVER d, 9) <> 0 THEN stddev_samp(ThrottleJerk_1s_mean) OVER d END), 0) AS z_ThrottleJerk,
+    coalesce((SteerEntropy_10s_mean - avg(SteerEntropy_10s_mean) OVER d) / (CASE WHEN round(stddev_samp(SteerEntropy_10s_mean) OVER d, 9) <> 0 THEN stddev_samp(SteerEntropy_10s_mean) OVER d END), 0) AS z_SteerEntropy,
+    coalesce((MicroVariability_mean - avg(MicroVariability_mean) OVER d) / (CASE WHEN round(stddev_samp(MicroVariability_mean) OVER d, 9) <> 0 THEN stddev_samp(MicroVariability_mean) OVER d END), 0) AS z_MicroVar,
+    coalesce((BrakeSpikeRate_5s_mean - avg(BrakeSpikeRate_5s_mean) OVER d) / (CASE WHEN round(stddev_samp(BrakeSpikeRate_5s_mean) OVER d, 9) <> 0 THEN stddev_samp(BrakeSpikeRate_5s_mean) OVER d END), 0) AS z_BrakeSpike,
+    coalesce((speed_std - avg(speed_std) OVER d) / (CASE WHEN round(stddev_samp(speed_std) OVER d, 9) <> 0 THEN stddev_samp(speed_std) OVER d END), 0) AS z_SpeedVar
   FROM timed
   WINDOW d AS (PARTITION BY session_id, vehicle_number)
 ),
@@ -89,24 +89,24 @@ flags AS (
   SELECT s.*,
     s.FocusScore_smooth - lag(s.FocusScore_smooth, 2) OVER o AS focus_change_2lap,
     lead(s.FocusScore_smooth) OVER o AS FocusScore_next,
-    CASE WHEN s.BrakeSpikeRate_5s_mean > t.brake_p75 AND s.ThrottleJerk_1s_mean > t.jerk_p75 THEN 1 ELSE 0 END AS alert_error_burst,
-    CASE WHEN s.SteerEntropy_10s_mean > t.steer_p90 THEN 1 ELSE 0 END AS alert_steer_indecision,
-    CASE WHEN s.speed_std > t.speed_std_p80 AND s.MicroVariability_mean > 0 THEN 1 ELSE 0 END AS alert_degrading,
+    CASE WHEN round(s.BrakeSpikeRate_5s_mean, 9) > round(t.brake_p75, 9) AND round(s.ThrottleJerk_1s_mean, 9) > round(t.jerk_p75, 9) THEN 1 ELSE 0 END AS alert_error_burst,
+    CASE WHEN round(s.SteerEntropy_10s_mean, 9) > round(t.steer_p90, 9) THEN 1 ELSE 0 END AS alert_steer_indecision,
+    CASE WHEN round(s.speed_std, 9) > round(t.speed_std_p80, 9) AND round(s.MicroVariability_mean, 9) > 0 THEN 1 ELSE 0 END AS alert_degrading,
     quantile_cont(s.lap_time_seconds, 0.5) OVER (PARTITION BY s.session_id, s.vehicle_number) AS lap_time_baseline
   FROM scores s LEFT JOIN thresholds t USING (session_id)
   WINDOW o AS (PARTITION BY s.session_id, s.vehicle_number ORDER BY s.vehicle_id, s.lap, s.lap_time NULLS FIRST)
 ),
 flags2 AS (
   SELECT *,
-    CASE WHEN focus_change_2lap < -10 THEN 1 ELSE 0 END AS alert_focus_drop,
-    CASE WHEN FocusScore_smooth - FocusScore_next > 15 THEN 1 ELSE 0 END AS focus_drop_next,
+    CASE WHEN round(focus_change_2lap, 9) < -10 THEN 1 ELSE 0 END AS alert_focus_drop,
+    CASE WHEN round(FocusScore_smooth - FocusScore_next, 9) > 15 THEN 1 ELSE 0 END AS focus_drop_next,
     abs(lap_time_seconds - lap_time_baseline) AS lap_time_deviation
   FROM flags
 ),
 flags3 AS (
   SELECT *,
     least(alert_error_burst + alert_steer_indecision + alert_focus_drop + alert_degrading, 3) AS alert_level,
-    CASE WHEN lap_time_deviation > quantile_cont(lap_time_deviation, 0.95) OVER (PARTITION BY session_id, vehicle_number)
+    CASE WHEN round(lap_time_deviation, 9) > round(quantile_cont(lap_time_deviation, 0.95) OVER (PARTITION BY session_id, vehicle_number), 9)
          THEN 1 ELSE 0 END AS mistake_event
   FROM flags2
 ),
@@ -154,8 +154,8 @@ LAP_LABELS_SQL = _q(SCORED, """SELECT session_id, vehicle_id, vehicle_number, la
 
 LABEL_MISTAKE_FALLBACK_SQL = _q(SCORES, """SELECT session_id, vehicle_id, vehicle_number, lap, speed_min,
   BrakeSpikeRate_5s_max,
-  CASE WHEN speed_min < quantile_cont(speed_min, 0.05) OVER (PARTITION BY session_id, vehicle_number)
-         OR BrakeSpikeRate_5s_max > 3 THEN 1 ELSE 0 END AS mistake_event
+  CASE WHEN round(speed_min, 9) < round(quantile_cont(speed_min, 0.05) OVER (PARTITION BY session_id, vehicle_number), 9)
+         OR round(BrakeSpikeRate_5s_max, 9) > 3 THEN 1 ELSE 0 END AS mistake_event
 FROM scores""")
 
 INTEGRATE_AND_SCORE_LAPS_SQL = _q(SCORED, "SELECT * FROM scored")
