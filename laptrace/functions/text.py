@@ -37,4 +37,4 @@ def session_key(track: Column, event_code: Column, race: Column) -> Column:
 
 def fixed(col: Column, places: int = 6) -> Column:
     """A number as text with exactly ``places`` decimals (half-even rounding first)."""
-    return F.format_string(f"%.{places}f", F.bround(col, places))
+    return F.when(col.isNotNull(), F.format_string(f"%.{places}f", F.bround(col, places)))

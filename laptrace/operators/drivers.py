@@ -106,7 +106,7 @@ def performance_band(p: Column) -> Column:
 
 
 def _sentence(label: str, value: Column) -> Column:
-    text = F.coalesce(F.format_string("%.1f", F.bround(value, 1)), F.lit("not available"))
+    text = F.when(value.isNotNull(), F.format_string("%.1f", F.bround(value, 1))).otherwise(F.lit("not available"))
     return F.concat(F.lit(label), text, F.lit("."))
 
 

@@ -21,6 +21,8 @@ SESSION_CONF: dict[str, str] = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # JSON lap records may repeat a key; the last value wins, as in common JSON readers.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

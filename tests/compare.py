@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLE_NAMES = ("telemetry", "lap_timing", "weather", "race_sessions", "lap_requests")
@@ -33,6 +34,8 @@ def duckdb_frame(sql: str, folder: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -56,11 +59,22 @@ def spark_rows(df) -> list[tuple]:
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
+def _is_missing(x) -> bool:
+    if x is None:
+        return True
+    if isinstance(x, (list, tuple, np.ndarray, dict)):
+        return False
+    try:
+        return bool(pd.isna(x))
+    except (TypeError, ValueError):
+        return False
+
+
 def duck_rows(frame: pd.DataFrame, columns: list[str]) -> list[tuple]:
     frame = frame[columns]
     out = []
     for rec in frame.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist") and pd.isna(x)) else x) for x in rec))
+        out.append(tuple(_norm(None if _is_missing(x) else x) for x in rec))
     return out
 
 
