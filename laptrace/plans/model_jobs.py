@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from laptrace.operators import modeling
+from laptrace.operators import boosting, isolation, laps as lapviews, modeling, models, scoring
 from laptrace.plans import scoring_jobs
+from laptrace.plans.scoring_jobs import SCORED_COLUMNS
 
 LAP_KEY = ("session_id", "vehicle_id", "vehicle_number", "lap")
 
@@ -40,3 +42,138 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     split = modeling.stratified_split(scoring_jobs.scored(spark, data_dir))
     train = split.where("split = 'train'")
     return modeling.assign_folds(train, ("session_id", "label")).select(*LAP_KEY, "label", "fold")
+
+
+# Model training and application.  Every query below fits the models it
+# needs from the scored laps of ``data_dir``.
+
+PREDICTION_COLUMNS = ("anomaly_score", "is_anomaly", "focus_drop_prob", "focus_score_predicted")
+
+
+def _trained(spark: SparkSession, data_dir: str):
+    laps = boosting.stable(scoring_jobs.scored(spark, data_dir))
+    return laps, models.train_models(laps)
+
+
+def predicted(spark: SparkSession, data_dir: str):
+    """(predicted laps, fitted models) for the scored laps of ``data_dir``."""
+    laps, fitted = _trained(spark, data_dir)
+    return models.predict_laps(laps, fitted).select(*SCORED_COLUMNS, *PREDICTION_COLUMNS), fitted
+
+
+def train_and_predict_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored laps with anomaly score and flag, drop probability and predicted next focus."""
+    return predicted(spark, data_dir)[0]
+
+
+def predict_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four model outputs per scored lap."""
+    return predicted(spark, data_dir)[0].select(*LAP_KEY, *PREDICTION_COLUMNS)
+
+
+def fit_drop_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the weighted focus-drop classifier; one row describing the fitted model."""
+    laps = boosting.stable(scoring_jobs.scored(spark, data_dir))
+    split = modeling.stratified_split(laps)
+    train = boosting.stable(boosting.classifier_input(split, modeling.class_weights(split)))
+    p = boosting.CLASSIFIER_PARAMS
+    m = boosting.fit_drop_classifier(train, p)
+    return spark.createDataFrame(
+        [("classifier", m.getNumTrees, p.depth, p.rate, p.row_sample, p.col_sample, train.count(), m.totalNumNodes)],
+        "model string, trees int, depth int, rate double, row_sample double, col_sample double, "
+        "train_rows long, nodes int")
+
+
+def fit_focus_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the next-focus regressor; one row describing the fitted model."""
+    laps = boosting.stable(scoring_jobs.scored(spark, data_dir))
+    train = boosting.stable(boosting.regressor_input(modeling.random_split(laps)))
+    p = boosting.REGRESSOR_PARAMS
+    m = boosting.fit_focus_regressor(train, p)
+    return spark.createDataFrame(
+        [("regressor", m.getNumTrees, p.depth, p.rate, p.row_sample, p.col_sample, train.count(), m.totalNumNodes)],
+        "model string, trees int, depth int, rate double, row_sample double, col_sample double, "
+        "train_rows long, nodes int")
+
+
+def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow the isolation forest on the good laps; returns its node table."""
+    laps = boosting.stable(scoring_jobs.scored(spark, data_dir))
+    good = lapviews.good_laps(laps, scoring.session_thresholds(laps))
+    forest = isolation.fit_isolation_forest(models.anomaly_features(good), trees=100)
+    return spark.createDataFrame(forest.nodes)
+
+
+def tune_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest size and contamination chosen by the mean anomaly score over all laps."""
+    laps = boosting.stable(scoring_jobs.scored(spark, data_dir))
+    good = lapviews.good_laps(laps, scoring.session_thresholds(laps))
+    rows, _, _ = models.tune_forest(good, laps)
+    return spark.createDataFrame(rows, "contamination double, trees int, mean_score double, chosen boolean")
+
+
+def score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Anomaly score and flag of every scored lap from the tuned forest."""
+    laps, fitted = _trained(spark, data_dir)
+    x = isolation.score_anomalies(models.anomaly_features(laps), fitted.forest)
+    return (x.withColumn("is_anomaly", F.when(F.col("anomaly_score") < F.lit(fitted.threshold), 1).otherwise(0))
+            .select(*LAP_KEY, "anomaly_score", "is_anomaly"))
+
+
+def predict_with_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clipped next focus, anomaly flag and confidence grade per lap."""
+    return lapviews.predict_with_confidence(train_and_predict_laps(spark, data_dir))
+
+
+def evaluate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live-scoring alert rules on predicted laps."""
+    return lapviews.evaluate_alerts(train_and_predict_laps(spark, data_dir))
+
+
+def prediction_alert_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert level from predicted next focus and drop probability."""
+    return lapviews.prediction_alert_level(train_and_predict_laps(spark, data_dir))
+
+
+def lap_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Focus offset, risk percent and focus zone per lap."""
+    return lapviews.lap_indicators(train_and_predict_laps(spark, data_dir))
+
+
+def event_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timeline tags per lap."""
+    return lapviews.event_markers(train_and_predict_laps(spark, data_dir))
+
+
+def event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Notable laps with their tags."""
+    return lapviews.event_log(train_and_predict_laps(spark, data_dir))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support on the classifier's test rows."""
+    pred, _ = predicted(spark, data_dir)
+    test = modeling.stratified_split(pred).where(F.col("split") == "test")
+    return boosting.classification_report(test)
+
+
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test ROC AUC of the drop probability."""
+    pred, _ = predicted(spark, data_dir)
+    test = modeling.stratified_split(pred).where(F.col("split") == "test")
+    return boosting.roc_auc(test)
+
+
+def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MSE, RMSE and R squared of the regressor on its test rows."""
+    pred, _ = predicted(spark, data_dir)
+    test = modeling.random_split(pred).where(F.col("split") == "test")
+    return boosting.regression_metrics(test)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top ten features of each boosted model."""
+    _, fitted = _trained(spark, data_dir)
+    rows = (boosting.feature_importance(fitted.classifier, "classifier")
+            + boosting.feature_importance(fitted.regressor, "regressor"))
+    return spark.createDataFrame(rows, "model string, rank int, feature string, importance double")
