@@ -53,6 +53,12 @@ def tune_forest(good: DataFrame, laps: DataFrame, params: ForestParams = DEFAULT
     return out, forests[rows[best][1]], rows[best][0]
 
 
+def forest_training_laps(laps: DataFrame) -> DataFrame:
+    """The good laps; when a table has none (too few laps per session), all laps instead."""
+    good = good_laps(laps, scoring.session_thresholds(laps))
+    return good if good.limit(1).count() > 0 else laps
+
+
 def train_models(scored: DataFrame, forest_params: ForestParams = DEFAULT_FOREST,
                  classifier_params: boosting.BoostParams = boosting.CLASSIFIER_PARAMS,
                  regressor_params: boosting.BoostParams = boosting.REGRESSOR_PARAMS) -> LapModels:
@@ -63,7 +69,7 @@ def train_models(scored: DataFrame, forest_params: ForestParams = DEFAULT_FOREST
     clf = boosting.fit_drop_classifier(boosting.stable(boosting.classifier_input(split, weights)), classifier_params)
     reg = boosting.fit_focus_regressor(boosting.stable(boosting.regressor_input(modeling.random_split(laps))),
                                        regressor_params)
-    good = good_laps(laps, scoring.session_thresholds(laps))
+    good = forest_training_laps(laps)
     tuning, forest, contamination = tune_forest(good, laps, forest_params)
     train_scores = isolation.score_anomalies(anomaly_features(good).select("features"), forest)
     threshold = train_scores.agg(F.percentile("anomaly_score", contamination)).first()[0]

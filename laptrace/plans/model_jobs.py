@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laptrace.operators import boosting, isolation, laps as lapviews, modeling, models, scoring
-from laptrace.plans import scoring_jobs
+from laptrace.config import DEFAULT_GRID
+from laptrace.functions import rules
+from laptrace.operators import boosting, isolation, laps as lapviews, modeling, models, records, scoring, treeshap
+from laptrace.plans import inputs, scoring_jobs
 from laptrace.plans.scoring_jobs import SCORED_COLUMNS
+from laptrace.sources.records import parse_lap_records
 
 LAP_KEY = ("session_id", "vehicle_id", "vehicle_number", "lap")
 
@@ -99,7 +102,7 @@ def fit_focus_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the isolation forest on the good laps; returns its node table."""
     laps = boosting.stable(scoring_jobs.scored(spark, data_dir))
-    good = lapviews.good_laps(laps, scoring.session_thresholds(laps))
+    good = models.forest_training_laps(laps)
     forest = isolation.fit_isolation_forest(models.anomaly_features(good), trees=100)
     return spark.createDataFrame(forest.nodes)
 
@@ -107,8 +110,7 @@ def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def tune_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forest size and contamination chosen by the mean anomaly score over all laps."""
     laps = boosting.stable(scoring_jobs.scored(spark, data_dir))
-    good = lapviews.good_laps(laps, scoring.session_thresholds(laps))
-    rows, _, _ = models.tune_forest(good, laps)
+    rows, _, _ = models.tune_forest(models.forest_training_laps(laps), laps)
     return spark.createDataFrame(rows, "contamination double, trees int, mean_score double, chosen boolean")
 
 
@@ -177,3 +179,91 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = (boosting.feature_importance(fitted.classifier, "classifier")
             + boosting.feature_importance(fitted.regressor, "regressor"))
     return spark.createDataFrame(rows, "model string, rank int, feature string, importance double")
+
+
+def _explained(spark: SparkSession, data_dir: str):
+    laps, fitted = _trained(spark, data_dir)
+    return treeshap.explain(laps, fitted.classifier, keep=LAP_KEY)
+
+
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lap and feature, the attribution of the drop prediction in log-odds, with the base value."""
+    return treeshap.long_attributions(_explained(spark, data_dir), LAP_KEY)
+
+
+def top_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lap, the ten features with the largest absolute attribution."""
+    return treeshap.top_attributions(_explained(spark, data_dir), LAP_KEY)
+
+
+def attribution_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per lap, features with |attribution| > 0.1 and whether they raise or lower risk."""
+    return treeshap.attribution_directions(_explained(spark, data_dir), LAP_KEY)
+
+
+def _request_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    first = records.first_copies(inputs.lap_requests(spark, data_dir))
+    return parse_lap_records(first)
+
+
+def predict_lap_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop probability, clipped next focus, anomaly flag and confidence per distinct request."""
+    _, fitted = _trained(spark, data_dir)
+    recs = _request_records(spark, data_dir)
+    valid = recs.where(F.col("valid"))
+    pred = models.predict_laps(valid, fitted)
+    p = F.col("focus_score_predicted")
+    out = pred.select(
+        "request_id", "focus_drop_prob",
+        F.least(F.greatest(p, F.lit(0.0)), F.lit(100.0)).alias("focus_score_predicted"),
+        (F.col("is_anomaly") == 1).alias("is_anomaly"), "anomaly_score",
+        rules.confidence(F.col("focus_drop_prob")).alias("confidence"))
+    return recs.select("request_id").join(out, "request_id", "left")
+
+
+def explain_lap_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-ten attributions with risk direction for each valid incoming lap record."""
+    _, fitted = _trained(spark, data_dir)
+    valid = _request_records(spark, data_dir).where(F.col("valid"))
+    explained = treeshap.explain(valid, fitted.classifier, keep=("request_id",))
+    top = treeshap.top_attributions(explained, ("request_id",))
+    direction = F.when(F.abs("attribution") > 0.1, F.when(F.col("attribution") > 0, F.lit("increases_risk"))
+                       .otherwise(F.lit("decreases_risk")))
+    return top.withColumn("direction", direction)
+
+
+def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model card as (model, metric, value) rows: splits, positives, grid, parameters, metrics, features."""
+    pred, fitted = predicted(spark, data_dir)
+    pred = boosting.stable(pred)
+    split = modeling.stratified_split(pred)
+    rsplit = modeling.random_split(pred)
+    test = split.where(F.col("split") == "test")
+    sizes = split.agg(F.count_if(F.col("split") == "train").alias("train"),
+                      F.count_if(F.col("split") == "test").alias("test"),
+                      F.avg("label").alias("positive_share")).first()
+    auc = boosting.roc_auc(test).first()["auc"]
+    rep = {r["name"]: r for r in boosting.classification_report(test).collect()}
+    reg = boosting.regression_metrics(rsplit.where(F.col("split") == "test")).first()
+    anomaly_rate = pred.agg(F.avg("is_anomaly")).first()[0]
+    grid = DEFAULT_GRID
+    n_grid = len(grid.trees) * len(grid.depth) * len(grid.rate) * len(grid.row_sample) * len(grid.col_sample)
+    rows = [
+        ("data", "train_rows", float(sizes["train"])), ("data", "test_rows", float(sizes["test"])),
+        ("data", "positive_share", float(sizes["positive_share"] or 0.0)),
+        ("search", "grid_size", float(n_grid)), ("search", "folds", float(grid.folds)),
+    ]
+    for name, params in (("classifier", boosting.CLASSIFIER_PARAMS), ("regressor", boosting.REGRESSOR_PARAMS)):
+        rows += [(name, "trees", float(params.trees)), (name, "depth", float(params.depth)),
+                 (name, "rate", params.rate), (name, "row_sample", params.row_sample),
+                 (name, "col_sample", params.col_sample)]
+    rows += [("classifier", "test_roc_auc", float(auc)),
+             ("classifier", "test_accuracy", float(rep["accuracy"]["f1"])),
+             ("classifier", "test_f1_positive", float(rep["1"]["f1"])),
+             ("regressor", "test_rmse", float(reg["rmse"])), ("regressor", "test_r2", float(reg["r2"] or 0.0)),
+             ("anomaly", "trees", float(fitted.forest.trees)), ("anomaly", "contamination", fitted.contamination),
+             ("anomaly", "anomaly_rate", float(anomaly_rate))]
+    for name, model in (("classifier", fitted.classifier), ("regressor", fitted.regressor)):
+        for _, rank, feature, imp in boosting.feature_importance(model, name, k=5):
+            rows.append((name, f"top{rank}:{feature}", float(imp)))
+    return spark.createDataFrame(rows, "model string, metric string, value double")
