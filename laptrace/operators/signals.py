@@ -110,6 +110,7 @@ def resample_means(wide: DataFrame, channels: tuple[str, ...] = CHANNELS) -> Dat
     aggs = [F.avg(F.col("lap").cast("double")).alias("lap")]
     aggs += [F.avg(c).alias(c) for c in channels]
     aggs.append(F.min(_frame_order_key()).alias("_first_frame"))
+    aggs.append(F.count(F.lit(1)).alias("frames"))
     return wide.groupBy("session_id", "vehicle_id", _second().alias("timestamp")).agg(*aggs)
 
 
@@ -136,6 +137,7 @@ def fill_time_grid(means: DataFrame, channels: tuple[str, ...] = CHANNELS, max_g
     ]
     cols += [F.when(is_real, F.col(c)).alias(c) for c in channels]
     cols.append(F.when(is_real, F.col("_first_frame")).alias("_first_frame"))
+    cols.append(F.when(is_real, F.col("frames")).otherwise(F.lit(0)).alias("frames"))
     return exploded.select(*cols)
 
 
@@ -157,14 +159,16 @@ def default_channels(series: DataFrame, presence: DataFrame, channels: tuple[str
 
 
 def resample_1hz(wide: DataFrame, channels: tuple[str, ...] = CHANNELS, session_bound: int | None = None,
-                 max_gap_rows: int | None = None) -> DataFrame:
+                 max_gap_rows: int | None = None, frame_counts: bool = False) -> DataFrame:
     """Dense one-second series per vehicle from wide frames.
 
     Seconds are left-closed UTC buckets.  A non-empty second holds the mean of
     each channel and of ``lap`` (fractional when the second spans two laps);
     an empty second between the first and last holds nulls.  The vehicle
     number is that of the vehicle's earliest frame (timestamp, then lap, then
-    number).  Channels absent from a whole session become 0.0.
+    number).  Channels absent from a whole session become 0.0.  With
+    ``frame_counts`` a ``frames`` column counts the wide frames of each second
+    (0 for empty seconds), so the reduction can be reported without another pass.
     """
     means = resample_means(wide, channels)
     presence = channel_presence(means, channels)
@@ -172,7 +176,7 @@ def resample_1hz(wide: DataFrame, channels: tuple[str, ...] = CHANNELS, session_
     first = F.min("_first_frame").over(Window.partitionBy(*VEHICLE))
     numbered = filled.select(
         "session_id", "vehicle_id", _number_from_key(first).alias("vehicle_number"),
-        "timestamp", "lap", *channels,
+        "timestamp", "lap", *channels, *(["frames"] if frame_counts else []),
     )
     return default_channels(numbered, presence, channels, session_bound)
 

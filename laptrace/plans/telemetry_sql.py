@@ -153,3 +153,23 @@ FROM (
   WINDOW g AS (PARTITION BY session_id, "timestamp", vehicle_id, vehicle_number, lap, telemetry_name
                ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
 ) WHERE rn > 1""")
+
+STREAM_RESAMPLE_TELEMETRY_SQL = _with(READINGS, """
+SELECT session_id, vehicle_id, date_trunc('second', "timestamp") AS window_start,
+  min(lap) AS lap_min, max(lap) AS lap_max,
+  avg(value) FILTER (WHERE telemetry_name = 'ath') AS ath,
+  avg(value) FILTER (WHERE telemetry_name = 'pbrake_f') AS pbrake_f,
+  avg(value) FILTER (WHERE telemetry_name = 'Steering_Angle') AS Steering_Angle,
+  avg(value) FILTER (WHERE telemetry_name = 'accx_can') AS accx_can,
+  avg(value) FILTER (WHERE telemetry_name = 'accy_can') AS accy_can,
+  avg(value) FILTER (WHERE telemetry_name = 'speed') AS speed
+FROM (
+  SELECT session_id, vehicle_id, vehicle_number, lap, "timestamp", telemetry_name,
+         arg_min(telemetry_value, seq) AS value
+  FROM readings
+  WHERE telemetry_name IN ('ath', 'pbrake_f', 'Steering_Angle', 'accx_can', 'accy_can', 'speed')
+  GROUP BY session_id, vehicle_id, vehicle_number, lap, "timestamp", telemetry_name
+) GROUP BY session_id, vehicle_id, date_trunc('second', "timestamp")""")
+
+TELEMETRY_TO_LAP_FEATURES_SQL = _with(LAPS, """SELECT l.* FROM lap_features l
+WHERE l.session_id IN (SELECT session_id FROM race_sessions)""")
