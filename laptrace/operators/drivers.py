@@ -70,9 +70,12 @@ def average_rank_percentile(col: str) -> Column:
 
     Tied values share the mean of the ranks they occupy, computed from the
     ascending and descending ranks so that both windows share one partitioning.
+    Values are compared at nine decimals, so that equal focus computed through
+    different summation orders still ties.
     """
-    asc = Window.partitionBy(*DRIVER).orderBy(F.col(col).asc_nulls_last())
-    desc = Window.partitionBy(*DRIVER).orderBy(F.col(col).desc_nulls_last())
+    v = r9(F.col(col))
+    asc = Window.partitionBy(*DRIVER).orderBy(v.asc_nulls_last())
+    desc = Window.partitionBy(*DRIVER).orderBy(v.desc_nulls_last())
     n = F.count(col).over(driver_window())
     low = F.rank().over(asc)
     high = n + F.lit(1) - F.rank().over(desc)

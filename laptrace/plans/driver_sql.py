@@ -22,8 +22,8 @@ personal AS (
   SELECT s.session_id, s.vehicle_id, s.vehicle_number, s.lap, s.FocusScore_smooth,
     (s.FocusScore_smooth - b.focus_baseline) / (CASE WHEN round(b.focus_std, 9) <> 0 THEN b.focus_std END) AS focus_z_score,
     CASE WHEN s.FocusScore_smooth IS NOT NULL THEN
-      100.0 * (rank() OVER (PARTITION BY s.session_id, s.vehicle_number ORDER BY s.FocusScore_smooth ASC NULLS LAST)
-               + (count(*) OVER (PARTITION BY s.session_id, s.vehicle_number, s.FocusScore_smooth) - 1) / 2.0)
+      100.0 * (rank() OVER (PARTITION BY s.session_id, s.vehicle_number ORDER BY round(s.FocusScore_smooth, 9) ASC NULLS LAST)
+               + (count(*) OVER (PARTITION BY s.session_id, s.vehicle_number, round(s.FocusScore_smooth, 9)) - 1) / 2.0)
       / count(s.FocusScore_smooth) OVER (PARTITION BY s.session_id, s.vehicle_number) END AS focus_percentile,
     100.0 * (s.FocusScore_smooth - b.focus_baseline) / nullif(b.focus_baseline, 0) AS performance_vs_baseline,
     CASE WHEN round(s.FocusScore_smooth, 9) < round(b.critical_threshold, 9) THEN 3
