@@ -8,15 +8,18 @@ predictions are a narrow ``transform`` with no shuffle.
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.tuning import CrossValidator
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from laptrace.config import FEATURES
+from laptrace.config import FEATURES, ModelGrid
 from laptrace.operators import modeling
 from laptrace.operators.joins import attach
 from laptrace.session import checkpoint_root
@@ -51,16 +54,18 @@ def with_vector(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector(modeling.feature_array(df)))
 
 
-def classifier_input(split: DataFrame, weights: DataFrame) -> DataFrame:
+def classifier_input(split: DataFrame, weights: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Training rows with features, label and class weight (per-session positive weight)."""
     w = weights.select("session_id", "pos_weight")
     train = attach(split.where(F.col("split") == "train"), w, "session_id", "left")
     weight = F.when(F.col("label") == 1, F.coalesce(F.col("pos_weight"), F.lit(1.0))).otherwise(F.lit(1.0))
-    return with_vector(train).select("features", F.col("label").cast("double").alias("label"), weight.alias("weight"))
+    return with_vector(train).select("features", F.col("label").cast("double").alias("label"), weight.alias("weight"),
+                                     *keep)
 
 
-def regressor_input(split: DataFrame) -> DataFrame:
-    return with_vector(split.where(F.col("split") == "train")).select("features", F.col("target").alias("label"))
+def regressor_input(split: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    return with_vector(split.where(F.col("split") == "train")).select("features", F.col("target").alias("label"),
+                                                                      *keep)
 
 
 def fit_drop_classifier(train: DataFrame, params: BoostParams = CLASSIFIER_PARAMS) -> GBTClassificationModel:
@@ -79,6 +84,64 @@ def fit_focus_regressor(train: DataFrame, params: BoostParams = REGRESSOR_PARAMS
     return est.fit(train)
 
 
+def grid_combinations(grid: ModelGrid) -> list[BoostParams]:
+    """Every (trees, depth, rate, row sample, column sample) setting of the grid, in grid order."""
+    return [BoostParams(trees=t, depth=d, rate=r, row_sample=rs, col_sample=cs, seed=grid.seed)
+            for t, d, r, rs, cs in itertools.product(grid.trees, grid.depth, grid.rate, grid.row_sample,
+                                                     grid.col_sample)]
+
+
+def _estimator(kind: str):
+    if kind == "classifier":
+        return GBTClassifier(featuresCol="features", labelCol="label", weightCol="weight", lossType="logistic")
+    return GBTRegressor(featuresCol="features", labelCol="label", lossType="squared")
+
+
+def _evaluator(kind: str):
+    if kind == "classifier":
+        return BinaryClassificationEvaluator(rawPredictionCol="rawPrediction", labelCol="label",
+                                             metricName="areaUnderROC", numBins=0)
+    return RegressionEvaluator(predictionCol="prediction", labelCol="label", metricName="r2")
+
+
+def grid_search(train: DataFrame, kind: str, grid: ModelGrid, fold_col: str = "fold",
+                parallelism: int | None = None):
+    """Cross-validated search over the boosted-tree grid with MLlib's ``CrossValidator``.
+
+    ``train`` holds features, label (and weight for the classifier) and a fold
+    number in [0, grid.folds); the folds are the caller's, so the classifier
+    can use label-stratified ones.  The metric is ROC AUC for ``classifier``
+    and R squared for ``regressor``.  Fits run ``parallelism`` at a time (by
+    default the cluster's parallelism, at most the grid size); each fit is a
+    distributed MLlib job.  The best setting (highest mean, first on ties) is
+    refitted on all of ``train``.
+
+    Returns (rows, best model): one row per setting of
+    (model, trees, depth, rate, row_sample, col_sample, mean_metric, std_metric, best).
+    """
+    combos = grid_combinations(grid)
+    est = _estimator(kind)
+    maps = [{est.maxIter: p.trees, est.maxDepth: p.depth, est.stepSize: p.rate, est.subsamplingRate: p.row_sample,
+             est.featureSubsetStrategy: _subset(p.col_sample), est.seed: p.seed} for p in combos]
+    threads = parallelism or max(1, min(len(maps), train.sparkSession.sparkContext.defaultParallelism))
+    cv = CrossValidator(estimator=est, estimatorParamMaps=maps, evaluator=_evaluator(kind),
+                        numFolds=grid.folds, foldCol=fold_col, parallelism=threads, seed=grid.seed)
+    fitted = cv.fit(train)
+    means, stds = list(fitted.avgMetrics), list(fitted.stdMetrics)
+    best = max(range(len(means)), key=lambda i: (_finite(means[i]), -i))
+    rows = [(kind, p.trees, p.depth, float(p.rate), float(p.row_sample), float(p.col_sample),
+             float(means[i]), float(stds[i]), i == best) for i, p in enumerate(combos)]
+    return rows, fitted.bestModel
+
+
+def _finite(x: float) -> float:
+    return x if x == x else float("-inf")
+
+
+GRID_RESULT_SCHEMA = ("model string, trees int, depth int, rate double, row_sample double, col_sample double, "
+                      "mean_metric double, std_metric double, best boolean")
+
+
 def drop_probability(model: GBTClassificationModel, laps: DataFrame, out: str = "focus_drop_prob") -> DataFrame:
     """Adds the classifier's probability of a focus drop (class 1)."""
     m = model.copy().setFeaturesCol("_features").setProbabilityCol("_prob").setRawPredictionCol("_raw") \
@@ -135,20 +198,22 @@ def classification_report(scored: DataFrame, label: str = "label", prob: str = "
 
 
 def roc_auc(scored: DataFrame, label: str = "label", prob: str = "focus_drop_prob") -> DataFrame:
-    """Rank-sum AUC (ties count one half); 0.0 when only one class is present.
+    """Exact ROC AUC (tied scores count one half); 0.0 when only one class is present.
 
-    Scores are grouped into distinct values with their class counts, so the
-    ranking window runs over distinct scores, and the sums are one aggregate.
+    MLlib's evaluator with ``numBins=0`` sorts the scores with a distributed
+    sort and integrates the curve over every distinct score, so no task holds
+    more than its range of scores.  One row: auc, positives, negatives.
     """
-    g = scored.groupBy(F.col(prob).alias("s")).agg(F.count_if(F.col(label) == 1).alias("pos"),
-                                                   F.count_if(F.col(label) == 0).alias("neg"))
-    below = F.coalesce(F.sum("neg").over(Window.orderBy("s").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    pairs = g.select("pos", "neg", (F.col("pos") * (below + F.col("neg") / 2.0)).alias("wins"))
-    out = pairs.agg(F.sum("wins").alias("wins"), F.sum("pos").alias("positives"), F.sum("neg").alias("negatives"))
-    auc = F.when((F.col("positives") > 0) & (F.col("negatives") > 0),
-                 F.col("wins") / (F.col("positives") * F.col("negatives"))).otherwise(F.lit(0.0))
-    return out.select(auc.alias("auc"), F.coalesce("positives", F.lit(0)).cast("long").alias("positives"),
-                      F.coalesce("negatives", F.lit(0)).cast("long").alias("negatives"))
+    y = F.col(label)
+    counts = scored.agg(F.count_if(y == 1).alias("positives"), F.count_if(y == 0).alias("negatives")).first()
+    pos, neg = int(counts["positives"] or 0), int(counts["negatives"] or 0)
+    auc = 0.0
+    if pos > 0 and neg > 0:
+        rows = scored.where(y.isin(0, 1) & F.col(prob).isNotNull()).select(
+            F.col(prob).cast("double").alias("_score"), y.cast("double").alias("_label"))
+        auc = BinaryClassificationEvaluator(rawPredictionCol="_score", labelCol="_label", metricName="areaUnderROC",
+                                            numBins=0).evaluate(rows)
+    return scored.sparkSession.createDataFrame([(float(auc), pos, neg)], "auc double, positives long, negatives long")
 
 
 def regression_metrics(scored: DataFrame, target: str = "target", pred: str = "focus_score_predicted") -> DataFrame:

@@ -99,6 +99,26 @@ def fit_focus_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
         "train_rows long, nodes int")
 
 
+def grid_search_models(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID) -> DataFrame:
+    """Three-fold cross-validated grid search for both boosted models, every setting kept.
+
+    The classifier is scored by ROC AUC on label-stratified folds of its
+    training rows (weighted as in the final fit); the regressor by R squared
+    on folds drawn within each session.  One row per setting and model.
+    """
+    laps = boosting.stable(scoring_jobs.scored(spark, data_dir))
+    split = modeling.stratified_split(laps)
+    folded = modeling.assign_folds(split.where(F.col("split") == "train"), ("session_id", "label"),
+                                   k=grid.folds, seed=grid.seed)
+    clf_train = boosting.stable(boosting.classifier_input(folded, modeling.class_weights(split), keep=("fold",)))
+    rsplit = modeling.random_split(laps)
+    rfolded = modeling.assign_folds(rsplit.where(F.col("split") == "train"), ("session_id",),
+                                    k=grid.folds, seed=grid.seed)
+    reg_train = boosting.stable(boosting.regressor_input(rfolded, keep=("fold",)))
+    rows = boosting.grid_search(clf_train, "classifier", grid)[0] + boosting.grid_search(reg_train, "regressor", grid)[0]
+    return spark.createDataFrame(rows, boosting.GRID_RESULT_SCHEMA)
+
+
 def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the isolation forest on the good laps; returns its node table."""
     laps = boosting.stable(scoring_jobs.scored(spark, data_dir))

@@ -83,3 +83,45 @@ def test_regression_metrics(spark):
     df = spark.createDataFrame([(1.0, 1.5), (2.0, 2.0), (3.0, 2.5)], "target double, focus_score_predicted double")
     r = boosting.regression_metrics(df).first()
     assert r["mse"] == pytest.approx(1 / 6) and r["r2"] == pytest.approx(1 - 0.5 / 2.0)
+
+
+def _rank_sum_auc(labels, scores):
+    pos = [s for y, s in zip(labels, scores) if y == 1]
+    neg = [s for y, s in zip(labels, scores) if y == 0]
+    wins = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
+    return wins / (len(pos) * len(neg))
+
+
+def test_auc_matches_rank_sum_with_many_ties(spark):
+    rng = np.random.default_rng(7)
+    labels = rng.integers(0, 2, size=200).tolist()
+    scores = (rng.integers(0, 12, size=200) / 11.0).tolist()
+    df = spark.createDataFrame(list(zip(labels, scores)), "label int, focus_drop_prob double").repartition(5)
+    assert boosting.roc_auc(df).first()["auc"] == pytest.approx(_rank_sum_auc(labels, scores))
+
+
+def test_grid_search_keeps_every_setting_and_matches_a_hand_run(spark):
+    from laptrace.config import ModelGrid
+
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(120, 3))
+    y = (x[:, 0] + rng.normal(scale=0.7, size=120) > 0).astype(float)
+    rows = [(list(map(float, x[i])), float(y[i]), 1.0, i % 3) for i in range(120)]
+    train = spark.createDataFrame(rows, "f array<double>, label double, weight double, fold int") \
+        .select(array_to_vector("f").alias("features"), "label", "weight", "fold").cache()
+    grid = ModelGrid(trees=(3,), depth=(2,), rate=(0.1, 0.3), row_sample=(1.0,), col_sample=(1.0,), folds=3, seed=5)
+    rows_out, best_model = boosting.grid_search(train, "classifier", grid, parallelism=2)
+    assert len(rows_out) == 2 and sum(r[-1] for r in rows_out) == 1
+    best = max(rows_out, key=lambda r: r[6])
+    assert best[-1] and best_model.getNumTrees == 3
+
+    # the first setting by hand: fit on two folds, score the third
+    aucs = []
+    for k in range(3):
+        fit = GBTClassifier(weightCol="weight", maxIter=3, maxDepth=2, stepSize=0.1, subsamplingRate=1.0,
+                            featureSubsetStrategy="all", seed=5).fit(train.where(F.col("fold") != k))
+        held = fit.transform(train.where(F.col("fold") == k)).select(
+            "label", vector_to_array("rawPrediction")[1].alias("s")).collect()
+        aucs.append(_rank_sum_auc([r["label"] for r in held], [r["s"] for r in held]))
+    assert rows_out[0][6] == pytest.approx(np.mean(aucs))
+    assert rows_out[0][7] == pytest.approx(np.std(aucs, ddof=1)) or rows_out[0][7] == pytest.approx(np.std(aucs))
