@@ -80,5 +80,8 @@ def test_alerts_fire_and_cap(spark):
     alerts = scoring.lap_alerts(scored, scoring.session_thresholds(scored)).orderBy("lap").collect()
     last = alerts[-1]
     assert last["alert_error_burst"] == 1 and last["alert_steer_indecision"] == 1
-    assert last["alert_level"] == 2 and " | " in last["action_card"]
+    # focus falls by 100/7 a lap: smoothed 7.14 on lap 8 against 28.57 two laps before
+    assert last["focus_change_2lap"] == pytest.approx(-150 / 7) and last["alert_focus_drop"] == 1
+    assert last["alert_degrading"] == 0
+    assert last["alert_level"] == 3 and last["action_card"].count(" | ") == 2
     assert alerts[0]["alert_level"] == 0 and alerts[0]["action_card"] == scoring.ACTION_KEEP_PACE

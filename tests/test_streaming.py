@@ -24,14 +24,26 @@ def rounded(df):
 
 
 def test_stream_resample_equals_batch_across_restart(spark):
+    """Feed the readings in arrival (seq) order, four files, two runs from one checkpoint."""
     root = tempfile.mkdtemp(prefix="stream-test-")
     tel = spark.read.parquet(data_dir("odd") + "/telemetry.parquet")
-    ordered = tel.repartitionByRange(4, "seq").sortWithinPartitions("seq")
-    first, second = ordered.where(F.col("seq") % 2 == 0), ordered.where(F.col("seq") % 2 == 1)
-    first.write.parquet(f"{root}/src/part=a")
-    stream.run_resample(spark, f"{root}/src", f"{root}/sink", f"{root}/ckpt", files_per_trigger=2)
-    second.write.parquet(f"{root}/src/part=b")
-    stream.run_resample(spark, f"{root}/src", f"{root}/sink", f"{root}/ckpt", files_per_trigger=2)
+    bounds = tel.approxQuantile("seq", [0.25, 0.5, 0.75], 0.0)
+    edges = [None, *bounds, None]
+    chunks = []
+    for lo, hi in zip(edges, edges[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("seq") > lo)
+        if hi is not None:
+            cond = cond & (F.col("seq") <= hi)
+        chunks.append(tel.where(cond))
+    # files are picked up oldest first, so write them one at a time in arrival order
+    for i, chunk in enumerate(chunks[:2]):
+        chunk.coalesce(1).write.parquet(f"{root}/src/part={i}")
+    stream.run_resample(spark, f"{root}/src", f"{root}/sink", f"{root}/ckpt", files_per_trigger=1)
+    for i, chunk in enumerate(chunks[2:], start=2):
+        chunk.coalesce(1).write.parquet(f"{root}/src/part={i}")
+    stream.run_resample(spark, f"{root}/src", f"{root}/sink", f"{root}/ckpt", files_per_trigger=1)
     out = rounded(stream.read_resampled(spark, f"{root}/sink"))
     expected = rounded(batch_means(tel))
     assert out.count() == expected.count()
