@@ -82,15 +82,30 @@ def average_rank_percentile(col: str) -> Column:
     return F.when(F.col(col).isNotNull(), F.lit(100.0) * (low + high) / F.lit(2.0) / n)
 
 
-def personalised_laps(laps: DataFrame, baselines: DataFrame, driver_bound: int | None = None) -> DataFrame:
-    """Each lap against its driver's baseline: z-score, percentile, percent and level."""
-    b = baselines.select(
-        "session_id", F.col("driver_id").alias("vehicle_number"),
-        F.col("focus_baseline").alias("_mu"), F.col("focus_std").alias("_sigma"),
-        F.col("critical_threshold").alias("_crit"), F.col("warning_threshold").alias("_warn"),
-        F.col("excellent_threshold").alias("_exc"),
-    )
-    j = attach(laps, b, list(DRIVER), "left", driver_bound)
+def personalised_laps(laps: DataFrame, baselines: DataFrame | None = None, driver_bound: int | None = None) -> DataFrame:
+    """Each lap against its driver's baseline: z-score, percentile, percent and level.
+
+    With ``baselines`` (from ``driver_baselines`` or a stored table) the laps
+    are left-joined to them.  Without, the baseline mean and spread are window
+    aggregates over the driver's own laps, which gives the same values when the
+    baselines come from these laps.  This also keeps the laps' upstream plan
+    from being computed twice, once per side of a join.
+    """
+    if baselines is None:
+        known = F.col("session_id").isNotNull() & F.col("vehicle_number").isNotNull()
+        mu = F.when(known, F.avg("FocusScore_smooth").over(driver_window()))
+        sigma = F.when(known, F.stddev_samp("FocusScore_smooth").over(driver_window()))
+        j = laps.select("*", mu.alias("_mu"), sigma.alias("_sigma")).select(
+            "*", (F.col("_mu") - F.lit(2.0) * F.col("_sigma")).alias("_crit"),
+            (F.col("_mu") - F.col("_sigma")).alias("_warn"), (F.col("_mu") + F.col("_sigma")).alias("_exc"))
+    else:
+        b = baselines.select(
+            "session_id", F.col("driver_id").alias("vehicle_number"),
+            F.col("focus_baseline").alias("_mu"), F.col("focus_std").alias("_sigma"),
+            F.col("critical_threshold").alias("_crit"), F.col("warning_threshold").alias("_warn"),
+            F.col("excellent_threshold").alias("_exc"),
+        )
+        j = attach(laps, b, list(DRIVER), "left", driver_bound)
     f = F.col("FocusScore_smooth")
     out = j.select(
         "*",

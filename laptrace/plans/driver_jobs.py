@@ -25,7 +25,7 @@ def driver_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
 def personalised_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored lap against its driver's baseline."""
     laps = _scored(spark, data_dir)
-    return drivers.personalised_laps(laps, drivers.driver_baselines(laps)).select(*PERSONAL_COLUMNS)
+    return drivers.personalised_laps(laps).select(*PERSONAL_COLUMNS)
 
 
 def performance_band(spark: SparkSession, data_dir: str) -> DataFrame:

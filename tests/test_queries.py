@@ -31,3 +31,14 @@ CASES = [
 def test_query_matches_sql(spark, scale, query, sql):
     folder = data_dir(scale)
     assert_same_rows(query(spark, folder), sql, folder)
+
+
+def test_personalised_laps_same_with_joined_baselines(spark):
+    from laptrace.operators import drivers
+    from laptrace.plans.driver_jobs import PERSONAL_COLUMNS
+    from tests.compare import spark_rows
+
+    laps = scoring_jobs.scored(spark, data_dir("odd")).cache()
+    by_window = drivers.personalised_laps(laps).select(*PERSONAL_COLUMNS)
+    by_join = drivers.personalised_laps(laps, drivers.driver_baselines(laps)).select(*PERSONAL_COLUMNS)
+    assert sorted(spark_rows(by_window), key=repr) == sorted(spark_rows(by_join), key=repr)
