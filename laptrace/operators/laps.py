@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from laptrace.config import DEFAULT_ALERTS
 from laptrace.functions import rules, scores
 from laptrace.operators.joins import attach
 from laptrace.operators.scoring import r9
@@ -38,12 +39,19 @@ def lap_status(laps: DataFrame) -> DataFrame:
     return laps.select(*LAP_KEY, rules.status_of_level(level).alias("status"), rules.status_notes(level).alias("notes"))
 
 
-def good_laps(laps: DataFrame, thresholds: DataFrame, session_bound: int | None = None) -> DataFrame:
-    """Focus above the session median and no mistake: normal driving."""
-    t = thresholds.select("session_id", F.col("focus_p50").alias("_p50"))
-    return (attach(laps, t, "session_id", "left", session_bound)
-            .where((r9(F.col("FocusScore_smooth")) > r9(F.col("_p50"))) & (F.col("mistake_event") == 0))
-            .drop("_p50"))
+def good_laps(laps: DataFrame, thresholds: DataFrame | None = None, session_bound: int | None = None) -> DataFrame:
+    """Focus above the session median and no mistake: normal driving.
+
+    The median comes from ``thresholds`` when given; otherwise it is a window
+    aggregate over the session's laps, so the laps' plan is computed once.
+    """
+    if thresholds is None:
+        median = F.percentile("FocusScore_smooth", DEFAULT_ALERTS.focus_quantile).over(Window.partitionBy("session_id"))
+        j = laps.select("*", median.alias("_p50"))
+    else:
+        t = thresholds.select("session_id", F.col("focus_p50").alias("_p50"))
+        j = attach(laps, t, "session_id", "left", session_bound)
+    return j.where((r9(F.col("FocusScore_smooth")) > r9(F.col("_p50"))) & (F.col("mistake_event") == 0)).drop("_p50")
 
 
 def evaluate_alerts(predicted: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laptrace.operators import drivers, laps as lapviews, scoring
+from laptrace.operators import drivers, laps as lapviews
 from laptrace.plans import scoring_jobs
 from laptrace.sources import sinks
 
@@ -117,7 +117,7 @@ def lap_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 def good_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Laps above the session focus median without a mistake."""
     laps = _scored(spark, data_dir)
-    return lapviews.good_laps(laps, scoring.session_thresholds(laps)).select(
+    return lapviews.good_laps(laps).select(
         "session_id", "vehicle_id", "vehicle_number", "lap", "FocusScore_smooth", "mistake_event")
 
 
