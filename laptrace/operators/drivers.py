@@ -303,8 +303,18 @@ def list_drivers(laps: DataFrame) -> DataFrame:
     return laps.select("session_id", "vehicle_number").distinct()
 
 
-def dataset_counts(laps: DataFrame, baselines: DataFrame) -> DataFrame:
-    """Laps, distinct drivers and baselines per session."""
+def dataset_counts(laps: DataFrame, baselines: DataFrame | None = None) -> DataFrame:
+    """Laps, distinct drivers and baselines per session.
+
+    Without ``baselines`` their count is that of the baselines the laps
+    would give: one per distinct car number, a missing number being a group
+    of its own.  One aggregate then does it all, and the laps' plan runs once.
+    """
+    if baselines is None:
+        return laps.groupBy("session_id").agg(
+            F.count(F.lit(1)).alias("laps"), F.count_distinct("vehicle_number").alias("drivers"),
+            (F.count_distinct("vehicle_number")
+             + F.max(F.when(F.col("vehicle_number").isNull(), F.lit(1)).otherwise(F.lit(0)))).alias("baselines"))
     counts = laps.groupBy("session_id").agg(F.count(F.lit(1)).alias("laps"),
                                             F.count_distinct("vehicle_number").alias("drivers"))
     b = baselines.groupBy("session_id").agg(F.count(F.lit(1)).alias("baselines"))

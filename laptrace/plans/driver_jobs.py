@@ -90,7 +90,7 @@ def list_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Laps, drivers and baselines per session."""
     laps = _scored(spark, data_dir)
-    return drivers.dataset_counts(laps, drivers.driver_baselines(laps))
+    return drivers.dataset_counts(laps)
 
 
 def driver_laps(spark: SparkSession, data_dir: str, driver: int | None = None) -> DataFrame:

@@ -18,6 +18,7 @@ CASES = [
     (driver_jobs.driver_history, driver_sql.DRIVER_HISTORY_SQL),
     (driver_jobs.driver_laps, driver_sql.DRIVER_LAPS_SQL),
     (driver_jobs.good_laps, driver_sql.GOOD_LAPS_SQL),
+    (driver_jobs.dataset_counts, driver_sql.DATASET_COUNTS_SQL),
     (source_jobs.detect_channel_roles, source_sql.DETECT_CHANNEL_ROLES_SQL),
     (source_jobs.session_manifest_check, source_sql.SESSION_MANIFEST_CHECK_SQL),
     (record_jobs.parse_lap_records, record_sql.PARSE_LAP_RECORDS_SQL),
