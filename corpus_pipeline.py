@@ -13,23 +13,20 @@ from laptrace.llm.near_duplicates import near_duplicates
 from laptrace.llm.packing import cut_documents, pack_pieces
 from laptrace.llm.queries import fold, tokenizer_file
 from laptrace.llm.secrets import redact_secrets
-from laptrace.llm.tables import written
-
-
-def _without(spark: SparkSession, docs: DataFrame, gone: DataFrame, name: str) -> DataFrame:
-    """All documents but those listed; the list is written first, so Spark knows its size when it plans the join."""
-    return docs.join(written(spark, gone.select("doc_id"), name), "doc_id", "left_anti").select(*docs.columns)
+from laptrace.llm.tables import without_listed, written
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any letter, which belong to no language."""
     found = identify_languages(docs, fit_language_model(docs.where(fold(3) != 1)))
-    return _without(spark, docs, found.where(F.col("lang_pred") == UNKNOWN), "no-language")
+    gone = found.where(F.col("lang_pred") == UNKNOWN).select("doc_id")
+    return without_listed(spark, docs, written(spark, gone, "no-language"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of every near-duplicate group, keep the document with the least id."""
-    return _without(spark, docs, near_duplicates(spark, docs).where("not kept"), "near-copies")
+    gone = near_duplicates(spark, docs).where("not kept").select("doc_id")
+    return without_listed(spark, docs, written(spark, gone, "near-copies"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from laptrace.llm.components import connected_components
 from laptrace.llm.shingles import shingle_sets, word_hashes
-from laptrace.llm.tables import written
+from laptrace.llm.tables import only_listed, written
 from laptrace.llm.words import map_texts
 
 SIMILARITY_PERCENT = 75
@@ -119,10 +119,10 @@ def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
 
-def confirmed_links(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose whole texts share enough shingles."""
-    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = _sets(docs.select("doc_id", "text").join(ends, "doc_id", "left_semi"))
+def confirmed_links(spark: SparkSession, docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose whole texts share enough shingles.  Only the texts of these documents are moved."""
+    ends = written(spark, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "pair-ends")
+    sets = written(spark, _sets(only_listed(spark, docs.select("doc_id", "text"), ends)), "shingle-sets")
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b")
     return both.select("a", "b", "left", "right").mapInArrow(_common, "a long, b long")
@@ -151,7 +151,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     classes = signed.where("digest is not null and doc_id is not null").groupBy("digest").agg(
         F.min("doc_id").alias("doc_id"), F.first("values").alias("values"), F.first("marks").alias("marks"))
     pairs = written(spark, candidate_pairs(classes), "candidate-pairs")
-    groups = connected_components(spark, confirmed_links(docs, pairs))
+    groups = connected_components(spark, confirmed_links(spark, docs, pairs))
     members = signed.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     named = members.join(groups, members["first_id"] == groups["id"], "left").select(
         "digest", F.coalesce("component", "first_id").alias("component"))

@@ -2,13 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from laptrace.session import scratch_path
 
+FILTER_BITS = 1 << 26
+
 
 def written(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     """The frame as a Parquet table in shared storage: computed once, and readable after executors are lost."""
     path = scratch_path(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def may_be_listed(spark: SparkSession, ids: DataFrame) -> Column:
+    """A condition on ``doc_id`` that holds for every listed id and for few others.
+
+    It tests a bitmap of ``FILTER_BITS`` hashed ids, whose size does not grow with the list.  Rows that it rules out need no
+    join with the list, so their texts stay where they are.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
+    bits = ids.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
+    packed = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in bits:
+        packed[(row["bucket"] - 1) * len(row["bits"]):][:len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
+    shared = spark.sparkContext.broadcast(packed)
+
+    @F.arrow_udf("boolean")
+    def listed(at: pa.Array) -> pa.Array:
+        at = at.to_numpy(zero_copy_only=False) - 1
+        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return listed(bit)
+
+
+def only_listed(spark: SparkSession, docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is in the list."""
+    return docs.where(may_be_listed(spark, ids)).join(ids, "doc_id", "left_semi")
+
+
+def without_listed(spark: SparkSession, docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` is not in the list."""
+    listed = may_be_listed(spark, ids)
+    return docs.where(~listed).union(docs.where(listed).join(ids, "doc_id", "left_anti").select(*docs.columns))
