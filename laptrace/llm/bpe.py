@@ -29,6 +29,7 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from laptrace.llm.tables import largest, written
 from laptrace.llm.words import TASK_WORDS, WordNumbers, map_texts, offsets, ragged
 
 LEXICON_WORDS = 65_536
@@ -297,7 +298,8 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 def build_lexicon(spark: SparkSession, docs: DataFrame, tokenizer_file: str, words: int = LEXICON_WORDS) -> str:
     """Compile the most frequent words of all documents and ship the file; returns its name on the executors."""
-    rows = count_words(docs).orderBy(F.desc("n"), "word").limit(words).collect()  # at most ``words`` rows
+    counts = written(spark, count_words(docs), "word-counts")
+    rows = largest(counts, F.col("n"), words).collect()  # at most ``words`` rows
     folder = tempfile.mkdtemp(prefix="lexicon-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)  # executors fetch it as long as the session runs
     path = os.path.join(os.path.realpath(folder), f"lexicon-{uuid.uuid4().hex}.bin")

@@ -49,3 +49,18 @@ def without_listed(spark: SparkSession, docs: DataFrame, ids: DataFrame) -> Data
     """The documents whose ``doc_id`` is not in the list."""
     listed = may_be_listed(spark, ids)
     return docs.where(~listed).union(docs.where(listed).join(ids, "doc_id", "left_anti").select(*docs.columns))
+
+
+def largest(frame: DataFrame, value: Column, most: int) -> DataFrame:
+    """The rows of the largest positive values: whole bands, each an eighth of a doubling wide, of ``most`` rows together.
+
+    Only the sizes of the bands reach the driver, never each partition's best rows.
+    """
+    band = F.floor(8 * F.log2(value))
+    total, least = 0, None
+    for row in frame.groupBy(band.alias("band")).count().orderBy(F.desc("band")).collect():
+        total += row["count"]
+        if total > most:
+            break
+        least = row["band"]
+    return frame.where(band >= least) if least is not None else frame.limit(0)
