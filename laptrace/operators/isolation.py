@@ -92,9 +92,14 @@ def fit_isolation_forest(train: DataFrame, trees: int = 100, max_samples: int =
     psi = min(max_samples, n)
     key = F.xxhash64(F.lit(seed), *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ident],
                      F.to_json(F.col("x")))
-    pool = rows.withColumn("_k", key).orderBy("_k").limit(trees * psi)
-    per_tree = (pool.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-                .withColumn("_kt", F.xxhash64(F.col("_k"), F.col("tree_id"))))
+    # Each tree draws from all rows: those with its smallest hashes.  A row is copied only for trees whose hash of it lies
+    # below a bound that, but for a chance of less than one in a billion, leaves every tree at least psi rows.
+    span = 1 << 40
+    bound = F.lit(math.ceil(span * min(1.0, (psi + 8 * math.sqrt(psi) + 16) / n)))
+    place = lambda tree: F.pmod(F.xxhash64(F.col("_k"), tree), F.lit(span))
+    drawn = F.filter(F.sequence(F.lit(0), F.lit(trees - 1)), lambda tree: place(tree) < bound)
+    per_tree = (rows.withColumn("_k", key).withColumn("tree_id", F.explode(drawn))
+                .withColumn("_kt", place(F.col("tree_id"))))
     w = Window.partitionBy("tree_id").orderBy("_kt", "_k")
     sample = per_tree.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= psi).select("tree_id", "x")
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
@@ -150,16 +155,3 @@ def score_anomalies(laps: DataFrame, forest: Forest, features_col: str = "featur
             yield pdf.assign(**{out: -np.power(2.0, -h / c_psi)})
 
     return laps.mapInPandas(apply, schema)
-
-
-def anomaly_threshold(train_scores: DataFrame, contamination: float, col: str = "anomaly_score") -> DataFrame:
-    """The contamination quantile (linear interpolation) of the training scores, one row."""
-    return train_scores.agg(F.percentile(col, contamination).alias("_threshold"))
-
-
-def flag_anomalies(scored: DataFrame, threshold: DataFrame, col: str = "anomaly_score") -> DataFrame:
-    """is_anomaly = 1 when the score is below the training threshold (one-row side, broadcast)."""
-    t = threshold.select(F.lit(1).alias("_one"), "_threshold")
-    j = scored.withColumn("_one", F.lit(1)).join(F.broadcast(t), "_one", "left").drop("_one")
-    return j.withColumn("is_anomaly", F.when(F.col(col) < F.col("_threshold"), F.lit(1)).otherwise(F.lit(0))) \
-        .drop("_threshold")

@@ -54,9 +54,8 @@ def tune_forest(good: DataFrame, laps: DataFrame, params: ForestParams = DEFAULT
 
 
 def forest_training_laps(laps: DataFrame) -> DataFrame:
-    """The good laps; when a table has none (too few laps per session), all laps instead."""
-    good = good_laps(laps, scoring.session_thresholds(laps))
-    return good if good.limit(1).count() > 0 else laps
+    """The good laps; without any, fitting a forest raises ``ValueError``."""
+    return good_laps(laps, scoring.session_thresholds(laps))
 
 
 def train_models(scored: DataFrame, forest_params: ForestParams = DEFAULT_FOREST,

@@ -114,19 +114,16 @@ def resample_means(wide: DataFrame, channels: tuple[str, ...] = CHANNELS) -> Dat
     return wide.groupBy("session_id", "vehicle_id", _second().alias("timestamp")).agg(*aggs)
 
 
-def fill_time_grid(means: DataFrame, channels: tuple[str, ...] = CHANNELS, max_gap_rows: int | None = None) -> DataFrame:
+def fill_time_grid(means: DataFrame, channels: tuple[str, ...] = CHANNELS) -> DataFrame:
     """Adds an all-null row for every empty second between a vehicle's first and last.
 
     Each second looks ahead to the vehicle's next non-empty second and emits
     itself plus the missing seconds in between, so no join or union is needed
-    and the (session, vehicle) partitioning carries on.  ``max_gap_rows`` caps
-    the rows emitted per gap (None fills every gap exactly).
+    and the (session, vehicle) partitioning carries on.
     """
     w = _vehicle_window()
     nxt = F.lead("timestamp").over(w)
     gap = F.coalesce(F.unix_seconds(nxt) - F.unix_seconds(F.col("timestamp")) - F.lit(1), F.lit(0))
-    if max_gap_rows is not None:
-        gap = F.least(gap, F.lit(int(max_gap_rows)))
     staged = means.withColumn("_gap", gap)
     exploded = staged.withColumn("_k", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_gap"))))
     is_real = F.col("_k") == 0
@@ -159,7 +156,7 @@ def default_channels(series: DataFrame, presence: DataFrame, channels: tuple[str
 
 
 def resample_1hz(wide: DataFrame, channels: tuple[str, ...] = CHANNELS, session_bound: int | None = None,
-                 max_gap_rows: int | None = None, frame_counts: bool = False) -> DataFrame:
+                 frame_counts: bool = False) -> DataFrame:
     """Dense one-second series per vehicle from wide frames.
 
     Seconds are left-closed UTC buckets.  A non-empty second holds the mean of
@@ -172,7 +169,7 @@ def resample_1hz(wide: DataFrame, channels: tuple[str, ...] = CHANNELS, session_
     """
     means = resample_means(wide, channels)
     presence = channel_presence(means, channels)
-    filled = fill_time_grid(means, channels, max_gap_rows)
+    filled = fill_time_grid(means, channels)
     first = F.min("_first_frame").over(Window.partitionBy(*VEHICLE))
     numbered = filled.select(
         "session_id", "vehicle_id", _number_from_key(first).alias("vehicle_number"),

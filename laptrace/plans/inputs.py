@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from laptrace.session import apply_session_conf
 from laptrace.sources import tables
@@ -34,23 +33,6 @@ def lap_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_lap_requests(spark, data_dir)
 
 
-def session_count(spark: SparkSession, data_dir: str) -> int:
-    """Number of sessions in the telemetry, a proven bound for per-session sides.
-
-    Reads one dictionary-encoded column with a map-side distinct, so it costs a
-    small fraction of the scan the jobs make anyway.
-    """
-    return telemetry(spark, data_dir).select("session_id").distinct().count()
-
-
-def listed_session_count(spark: SparkSession, data_dir: str) -> int:
-    """Rows of the session list (it holds each session once)."""
-    return sessions(spark, data_dir).count()
-
-
-def only_sessions(df: DataFrame, listed: DataFrame, bound: int | None) -> DataFrame:
-    """Keep rows whose session is in ``listed`` (a semi-join, broadcast when bounded)."""
-    keys = listed.select("session_id").distinct()
-    if bound is not None:
-        keys = F.broadcast(keys)
-    return df.join(keys, "session_id", "left_semi")
+def only_sessions(df: DataFrame, listed: DataFrame) -> DataFrame:
+    """Keep rows whose session is in ``listed``; Spark broadcasts the list when its size allows."""
+    return df.join(listed.select("session_id"), "session_id", "left_semi")

@@ -34,10 +34,19 @@ def _out(spark: SparkSession, out: str | None) -> str:
     return (out or output_root(spark)).rstrip("/")
 
 
-def run_telemetry_job(spark: SparkSession, data_dir: str, out: str | None = None) -> JobResult:
-    """Listed sessions' raw readings to the written 1 Hz feature series and lap features.
+def _write_reports(spark: SparkSession, reports: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write each report beside the stage tables and read it back."""
+    for name, report in reports.items():
+        sinks.write_stage(report, f"{root}/reports/{name}", partition_by=None)
+    return {name: spark.read.parquet(f"{root}/reports/{name}") for name in reports}
 
-    Sessions listed without telemetry are reported and skipped.  The series
+
+def run_telemetry_job(spark: SparkSession, data_dir: str, out: str | None = None, listed_only: bool = True) -> JobResult:
+    """Raw readings to the written 1 Hz feature series and lap features.
+
+    With ``listed_only`` the session list chooses the sessions, and those
+    listed without telemetry are reported; otherwise every session that has
+    telemetry is worked on.  The series
     is written partitioned by session and sorted by vehicle and time within
     files; lap features are aggregated from the written series, so the heavy
     plan runs once.
@@ -45,12 +54,8 @@ def run_telemetry_job(spark: SparkSession, data_dir: str, out: str | None = None
     root = _out(spark, out)
     listed = inputs.sessions(spark, data_dir)
     tel = inputs.telemetry(spark, data_dir)
-    check = manifest.session_manifest_check(listed, tel, inputs.lap_timing(spark, data_dir),
-                                            inputs.weather(spark, data_dir))
-    present = check.where(F.col("status") == "ok").select("session_id")
-    bound = listed.count()
-    readings = inputs.only_sessions(tel, present, bound)
-    series = signals.resample_1hz(signals.pivot_channels(readings), session_bound=bound, frame_counts=True)
+    readings = inputs.only_sessions(tel, listed) if listed_only else tel
+    series = signals.resample_1hz(signals.pivot_channels(readings), frame_counts=True)
     features = signals.signal_features(series)
     paths = {"series": f"{root}/series_1hz", "laps": f"{root}/lap_features"}
     sinks.write_stage(features, paths["series"], sort_within=("vehicle_id", "timestamp"))
@@ -61,9 +66,13 @@ def run_telemetry_job(spark: SparkSession, data_dir: str, out: str | None = None
     reduction = (written.groupBy("session_id")
                  .agg(F.sum("frames").alias("wide_rows"), F.count(F.lit(1)).alias("series_rows"))
                  .withColumn("ratio", F.col("wide_rows") / F.col("series_rows")))
-    missing = check.where(F.col("status") == "missing").select("session_id", "track", "race")
+    reports = {"reduction": reduction}
+    if listed_only:
+        check = manifest.session_manifest_check(listed, tel, inputs.lap_timing(spark, data_dir),
+                                                inputs.weather(spark, data_dir))
+        reports["missing_sessions"] = check.where(F.col("status") == "missing").select("session_id", "track", "race")
     result = lap_table.select("session_id", *[c for c in lap_table.columns if c != "session_id"])
-    return JobResult(result, paths, {"reduction": reduction, "missing_sessions": missing})
+    return JobResult(result, paths, _write_reports(spark, reports, root))
 
 
 def telemetry_to_lap_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +86,7 @@ def run_scoring_job(spark: SparkSession, data_dir: str, out: str | None = None,
                     lap_features: DataFrame | None = None) -> JobResult:
     """Lap features plus timing and weather to the written scored-lap table, with per-session counts."""
     root = _out(spark, out)
-    laps = lap_features if lap_features is not None else run_telemetry_job(spark, data_dir, root).result
+    laps = lap_features if lap_features is not None else run_telemetry_job(spark, data_dir, root, listed_only=False).result
     timed = scoring.timed_laps(laps, inputs.lap_timing(spark, data_dir), inputs.weather(spark, data_dir))
     scored = scoring.score_laps(timed).select(*SCORED_COLUMNS)
     path = f"{root}/scored_laps"
@@ -85,7 +94,7 @@ def run_scoring_job(spark: SparkSession, data_dir: str, out: str | None = None,
     table = spark.read.parquet(path).select(*SCORED_COLUMNS)
     reports = {"summary": scoring_jobs.session_summary_of(table),
                "load_levels": scoring_jobs.level_distribution_of(table)}
-    return JobResult(table, {"scored": path}, reports)
+    return JobResult(table, {"scored": path}, _write_reports(spark, reports, root))
 
 
 def integrate_and_score_laps_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +115,7 @@ def run_baselines_job(spark: SparkSession, data_dir: str, out: str | None = None
     sinks.write_stage(personal, paths["personalised"])
     table = spark.read.parquet(paths["personalised"])
     reports = {"personal_levels": scoring_jobs.level_distribution_of(table, "personalized_alert_level")}
-    return JobResult(table, paths, reports)
+    return JobResult(table, paths, _write_reports(spark, reports, root))
 
 
 def driver_baselines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,12 +123,16 @@ def driver_baselines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_baselines_job(spark, data_dir).result.select(*driver_jobs.PERSONAL_COLUMNS)
 
 
+def table_files(data_dir: str, name: str) -> str:
+    """A table's path for a stream source.  As a pattern it stands for a single file and for a folder of part files."""
+    return f"{data_dir}/{name}.parque[t]"
+
+
 def stream_resample_telemetry(spark: SparkSession, data_dir: str, lateness: str = telemetry_stream.DEFAULT_LATENESS
                               ) -> DataFrame:
     """Telemetry read as a stream into deduplicated one-second means (final result)."""
     root = scratch_path(spark, "stream-resample")
-    telemetry_stream.run_resample(spark, data_dir, f"{root}/sink", f"{root}/checkpoint", lateness,
-                                  file_pattern="telemetry.parquet")
+    telemetry_stream.run_resample(spark, table_files(data_dir, "telemetry"), f"{root}/sink", f"{root}/checkpoint", lateness)
     return telemetry_stream.read_resampled(spark, f"{root}/sink")
 
 
@@ -127,8 +140,8 @@ def stream_score_lap_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lap records read as a stream, each scored, predicted and alerted (invalid ones also logged)."""
     _, fitted = model_jobs._trained(spark, data_dir)
     root = scratch_path(spark, "stream-score")
-    record_stream.run_score_stream(spark, data_dir, f"{root}/scored", f"{root}/errors", f"{root}/checkpoint", fitted,
-                                   file_pattern="lap_requests.parquet")
+    record_stream.run_score_stream(spark, table_files(data_dir, "lap_requests"), f"{root}/scored", f"{root}/errors",
+                                   f"{root}/checkpoint", fitted)
     return spark.read.parquet(f"{root}/scored")
 
 

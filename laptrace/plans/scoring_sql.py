@@ -116,12 +116,12 @@ scored AS (
     z_ThrottleJerk, z_SteerEntropy, z_MicroVar, z_BrakeSpike, z_SpeedVar,
     CLI_raw, CLI_normalized, FocusScore, FocusScore_smooth, load_level,
     alert_error_burst, alert_steer_indecision, focus_change_2lap, alert_focus_drop, alert_degrading, alert_level,
-    CASE WHEN alert_level = 0 THEN 'Keep the current pace'
+    CASE WHEN alert_level = 0 THEN 'No threshold crossed'
       ELSE array_to_string(list_filter([
-        CASE WHEN alert_error_burst = 1 THEN 'Brake and throttle errors are bunching - take a cool-down lap' END,
-        CASE WHEN alert_steer_indecision = 1 THEN 'Steering is hesitant - check fatigue and confidence in the line' END,
-        CASE WHEN alert_focus_drop = 1 THEN 'Focus fell by ' || CAST(CAST(round_even(abs(focus_change_2lap), 0) AS BIGINT) AS VARCHAR) || ' points - send a radio reminder' END,
-        CASE WHEN alert_degrading = 1 THEN 'Consistency is fading - review the weak sectors' END
+        CASE WHEN alert_error_burst = 1 THEN 'Brake spikes and throttle jerk both above 75% of session laps' END,
+        CASE WHEN alert_steer_indecision = 1 THEN 'Steering entropy above 90% of session laps' END,
+        CASE WHEN alert_focus_drop = 1 THEN 'Focus ' || CAST(CAST(round_even(abs(focus_change_2lap), 0) AS BIGINT) AS VARCHAR) || ' points below two laps ago' END,
+        CASE WHEN alert_degrading = 1 THEN 'Speed spread above 80% of session laps, with micro-variability' END
       ], lambda x: x IS NOT NULL), ' | ')
     END AS action_card,
     FocusScore_next, focus_drop_next, lap_time_baseline, lap_time_deviation, mistake_event

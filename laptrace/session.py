@@ -7,7 +7,6 @@ setting gets a fresh scratch folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -90,7 +89,3 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/") + "/" + uuid.uuid4().hex[:12]
     return scratch_path(spark, "laptrace-out")
-
-
-def env_flag(name: str) -> bool:
-    return os.environ.get(name, "").lower() in ("1", "true", "yes")

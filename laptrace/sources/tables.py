@@ -55,8 +55,3 @@ def read_csv_feed(spark: SparkSession, paths: list[str] | str, schema, sep: str
           .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
           .option("mode", "PERMISSIVE").schema(schema).csv(paths))
     return df.toDF(*[c.strip() for c in df.columns])
-
-
-def with_source_file(df: DataFrame) -> DataFrame:
-    """Adds the file each row came from, for manifest joins and profiles."""
-    return df.withColumn("source_file", F.col("_metadata.file_path"))

@@ -15,14 +15,11 @@ SCORED_REQUEST_COLUMNS = ("request_id", "received_at", "valid", "cli_raw", "focu
                           "is_anomaly", "alert_level", "alerts")
 
 
-def read_requests_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
-                 file_pattern: str | None = None) -> DataFrame:
-    """Stream the Parquet files of folder ``path`` (optionally only names matching ``file_pattern``)."""
+def read_requests_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of folder ``path``."""
     reader = spark.readStream.schema(LAP_REQUESTS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     return reader.parquet(path)
 
 
@@ -45,10 +42,9 @@ def stream_score_records(requests: DataFrame, fitted: models.LapModels) -> DataF
 
 
 def run_score_stream(spark: SparkSession, source: str, sink: str, errors_sink: str, checkpoint: str,
-                     fitted: models.LapModels, files_per_trigger: int | None = None,
-                     file_pattern: str | None = None) -> None:
+                     fitted: models.LapModels, files_per_trigger: int | None = None) -> None:
     """Two file sinks (exactly once through their checkpoints): every scored record, and the invalid ones."""
-    scored = stream_score_records(read_requests_stream(spark, source, files_per_trigger, file_pattern), fitted)
+    scored = stream_score_records(read_requests_stream(spark, source, files_per_trigger), fitted)
     q1 = (scored.select(*SCORED_REQUEST_COLUMNS).writeStream.format("parquet").outputMode("append")
           .option("checkpointLocation", f"{checkpoint}/scored").trigger(availableNow=True).start(sink))
     q2 = (scored.where(~F.col("valid")).select("request_id", "received_at", "errors").writeStream
@@ -67,7 +63,7 @@ def monitor_laps(laps: DataFrame, baselines: DataFrame) -> DataFrame:
     b = baselines.select("session_id", F.col("driver_id").alias("vehicle_number"),
                          F.col("critical_threshold").alias("_crit"), F.col("warning_threshold").alias("_warn"),
                          F.col("excellent_threshold").alias("_exc"))
-    j = laps.join(F.broadcast(b), ["session_id", "vehicle_number"], "left")
+    j = laps.join(b, ["session_id", "vehicle_number"], "left")
     tags = rules.event_tags(F.col("focus_drop_next"), F.col("mistake_event"), F.col("is_anomaly"))
     return j.select(
         "session_id", "vehicle_id", "vehicle_number", "lap",

@@ -40,14 +40,11 @@ DEFAULT_LATENESS = "2 hours"
 KEY = ("session_id", "vehicle_id", "window_start")
 
 
-def read_telemetry_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None,
-                 file_pattern: str | None = None) -> DataFrame:
-    """Stream the Parquet files of folder ``path`` (optionally only names matching ``file_pattern``)."""
+def read_telemetry_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of folder ``path``."""
     reader = spark.readStream.schema(TELEMETRY)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     return reader.parquet(path)
 
 
@@ -85,10 +82,9 @@ def stream_resample(readings: DataFrame, lateness: str = DEFAULT_LATENESS,
 
 
 def run_resample(spark: SparkSession, source: str, sink: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
-                 files_per_trigger: int | None = None, output_mode: str = "update",
-                 file_pattern: str | None = None) -> None:
+                 files_per_trigger: int | None = None, output_mode: str = "update") -> None:
     """Drain folder ``source`` into ``sink`` through ``checkpoint`` and stop (``availableNow``)."""
-    out = stream_resample(read_telemetry_stream(spark, source, files_per_trigger, file_pattern), lateness)
+    out = stream_resample(read_telemetry_stream(spark, source, files_per_trigger), lateness)
     writer = out.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if output_mode == "append":
         q = writer.format("parquet").trigger(availableNow=True).start(sink)
