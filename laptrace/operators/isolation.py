@@ -1,14 +1,12 @@
 """Isolation forest (Liu, Ting and Zhou, 2008) of unusual laps, grown and applied on Spark.
 
-* Sampling: every tree needs psi = min(max_samples, n) training rows.  A pool
-  of the ``trees * psi`` rows with the smallest seeded hash is taken with a
-  distributed top-k (a bounded sort-limit), then each tree ranks the pool by
-  its own hash and keeps ``psi`` rows.  The work is bounded by
-  trees^2 * psi whatever the table size.
+* Sampling: every tree draws psi = min(max_samples, n) of all training rows,
+  those with its smallest seeded hashes.  A row is copied only for the trees
+  that may draw it.
 * Growing: ``groupBy(tree_id).applyInPandas`` grows one tree per task and
   returns its nodes as rows (at most 2 psi - 1 per tree).
 * Scoring: the node table (trees * (2 psi - 1) rows at most) is broadcast and
-  rows are scored batch-wise with ``mapInPandas``; no shuffle.
+  feature arrays are scored batch-wise in a pandas UDF; no shuffle.
 
 Score = -2^(-E[h(x)] / c(psi)), lower is stranger; h is the depth reached plus
 c(leaf size) for the unresolved rows of a leaf.
@@ -17,15 +15,16 @@ c(leaf size) for the unresolved rows of a leaf.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from laptrace.operators import modeling
+from laptrace.operators.boosting import stable
 
 EULER = 0.5772156649015329
 
@@ -138,20 +137,42 @@ def path_lengths(forest_tables, x: np.ndarray) -> np.ndarray:
 
 def score_anomalies(laps: DataFrame, forest: Forest, features_col: str = "features",
                     out: str = "anomaly_score") -> DataFrame:
-    """Adds ``anomaly_score`` = -2^(-E[h] / c(psi)) to every row (lower is stranger)."""
-    spark = laps.sparkSession
-    bc = spark.sparkContext.broadcast(forest.nodes)
-    c_psi = average_path(forest.psi)
-    schema = T.StructType(list(laps.schema.fields) + [T.StructField(out, T.DoubleType())])
-
-    def apply(batches):
-        tables = _tables(Forest(bc.value, forest.trees, forest.psi, forest.seed))
-        for pdf in batches:
-            if len(pdf) == 0:
-                yield pdf.assign(**{out: pd.Series(dtype=float)})
-                continue
-            x = np.array(pdf[features_col].tolist(), dtype=float)
-            h = path_lengths(tables, x)
-            yield pdf.assign(**{out: -np.power(2.0, -h / c_psi)})
-
-    return laps.mapInPandas(apply, schema)
+    """Adds ``anomaly_score`` = -2^(-E[h] / c(psi)) to every row (lower is stranger).  Only the features go through Python."""
+    nodes = laps.sparkSession.sparkContext.broadcast(forest.nodes)
+    trees, psi, seed = forest.trees, forest.psi, forest.seed
+
+    @F.pandas_udf("double")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tables = _tables(Forest(nodes.value, trees, psi, seed))
+        for features in batches:
+            x = np.array(features.tolist(), dtype=float)
+            yield pd.Series(-np.power(2.0, -path_lengths(tables, x) / average_path(psi)) if len(x) else [], dtype=float)
+
+    return laps.withColumn(out, score(features_col))
+
+
+def exact_quantile(values: DataFrame, column: str, share: float) -> float:
+    """The quantile of a column, interpolated between its two neighbouring values.
+
+    Equal values are counted before a distributed sort.  The driver reads one size for each sorted partition and then the two
+    values, so no task holds more than its own range.  Without any value, raises ``ValueError``.
+    """
+    counted = values.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).count().orderBy("value")
+    ranges = stable(counted.withColumn("part", F.spark_partition_id()))
+    sizes = ranges.groupBy("part").agg(F.sum("count").alias("rows")).orderBy("part").collect()
+    total = sum(r["rows"] for r in sizes)
+    if not total:
+        raise ValueError("no values for a quantile")
+    place = share * (total - 1)
+    upto = F.sum("count").over(Window.partitionBy("part").orderBy("value"))
+
+    def value_at(index: int) -> float:
+        for r in sizes:
+            if index < r["rows"]:
+                break
+            index -= r["rows"]
+        own = ranges.where(F.col("part") == r["part"]).withColumn("upto", upto)
+        return own.where(F.col("upto") > index).agg(F.min("value")).first()[0]
+
+    low, high = value_at(math.floor(place)), value_at(math.ceil(place))
+    return low + (high - low) * (place - math.floor(place))

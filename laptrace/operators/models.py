@@ -7,26 +7,34 @@ outputs to any lap table with the model features.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import time
+import uuid
+from collections.abc import Collection
+from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.regression import GBTRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laptrace.config import DEFAULT_FOREST, ForestParams
+from laptrace.config import DEFAULT_FOREST, FEATURES, ForestParams
 from laptrace.operators import boosting, isolation, modeling, scoring
 from laptrace.operators.laps import good_laps
 
 
+SAVED_SCHEMA = ("name string, features array<string>, trees int, psi int, seed int, threshold double, "
+                "contamination double")
+PARTS = ("classifier", "regressor", "forest")
+
+
 @dataclass
 class LapModels:
-    classifier: GBTClassificationModel
-    regressor: GBTRegressionModel
-    forest: isolation.Forest
-    threshold: float
-    contamination: float
-    tuning: list[tuple] = field(default_factory=list)
+    """The fitted models; those that were not asked for are None."""
+    classifier: GBTClassificationModel | None = None
+    regressor: GBTRegressionModel | None = None
+    forest: isolation.Forest | None = None
+    threshold: float | None = None
+    contamination: float | None = None
 
 
 def anomaly_features(df: DataFrame) -> DataFrame:
@@ -60,26 +68,60 @@ def forest_training_laps(laps: DataFrame) -> DataFrame:
 
 def train_models(scored: DataFrame, forest_params: ForestParams = DEFAULT_FOREST,
                  classifier_params: boosting.BoostParams = boosting.CLASSIFIER_PARAMS,
-                 regressor_params: boosting.BoostParams = boosting.REGRESSOR_PARAMS) -> LapModels:
-    """Fit the three lap models from scored laps (checkpointed once, reused by every fit)."""
-    laps = boosting.stable(scored)
-    split = modeling.stratified_split(laps)
-    weights = modeling.class_weights(split)
-    clf = boosting.fit_drop_classifier(boosting.stable(boosting.classifier_input(split, weights)), classifier_params)
-    reg = boosting.fit_focus_regressor(boosting.stable(boosting.regressor_input(modeling.random_split(laps))),
-                                       regressor_params)
-    good = forest_training_laps(laps)
-    tuning, forest, contamination = tune_forest(good, laps, forest_params)
-    train_scores = isolation.score_anomalies(anomaly_features(good).select("features"), forest)
-    threshold = train_scores.agg(F.percentile("anomaly_score", contamination)).first()[0]
-    return LapModels(clf, reg, forest, float(threshold), contamination, tuning)
+                 regressor_params: boosting.BoostParams = boosting.REGRESSOR_PARAMS,
+                 parts: Collection[str] = PARTS) -> LapModels:
+    """Fit the lap models named in ``parts`` from scored laps, which every fit reads: pass a written or checkpointed table."""
+    fitted = LapModels()
+    if "classifier" in parts:
+        split = modeling.stratified_split(scored)
+        train = boosting.classifier_input(split, modeling.class_weights(split))
+        fitted.classifier = boosting.fit_drop_classifier(boosting.stable(train), classifier_params)
+    if "regressor" in parts:
+        train = boosting.regressor_input(modeling.random_split(scored))
+        fitted.regressor = boosting.fit_focus_regressor(boosting.stable(train), regressor_params)
+    if "forest" in parts:
+        good = forest_training_laps(scored)
+        _, fitted.forest, fitted.contamination = tune_forest(good, scored, forest_params)
+        scores = isolation.score_anomalies(anomaly_features(good).select("features"), fitted.forest)
+        fitted.threshold = isolation.exact_quantile(scores, "anomaly_score", fitted.contamination)
+    return fitted
+
+
+def save_models(spark: SparkSession, models: LapModels, path: str) -> None:
+    """Write all three models, their feature order and the anomaly threshold below ``path``.
+
+    Every save has its own folder and is listed last, when it is complete; the latest listed one counts.
+    """
+    name = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+    models.classifier.save(f"{path}/{name}/classifier")
+    models.regressor.save(f"{path}/{name}/regressor")
+    forest = models.forest
+    spark.createDataFrame(forest.nodes).write.parquet(f"{path}/{name}/forest")
+    row = (name, list(FEATURES), forest.trees, forest.psi, forest.seed, models.threshold, models.contamination)
+    spark.createDataFrame([row], SAVED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{path}/saved")
+
+
+def load_models(spark: SparkSession, path: str) -> LapModels:
+    """The models saved last below ``path``.  A missing save, or one for other features, is an error."""
+    row = spark.read.schema(SAVED_SCHEMA).parquet(f"{path}/saved").orderBy(F.desc("name")).first()
+    if tuple(row["features"]) != FEATURES:
+        raise ValueError(f"the models below {path} were fitted on other features")
+    nodes = spark.read.parquet(f"{path}/{row['name']}/forest").toPandas()
+    forest = isolation.Forest(nodes.sort_values(["tree_id", "node"]).reset_index(drop=True), row["trees"], row["psi"], row["seed"])
+    return LapModels(GBTClassificationModel.load(f"{path}/{row['name']}/classifier"),
+                     GBTRegressionModel.load(f"{path}/{row['name']}/regressor"), forest, row["threshold"], row["contamination"])
 
 
 def predict_laps(laps: DataFrame, models: LapModels) -> DataFrame:
-    """Adds anomaly_score, is_anomaly, focus_drop_prob and focus_score_predicted (narrow, no shuffle)."""
-    x = anomaly_features(laps)
-    scored = isolation.score_anomalies(x, models.forest).drop("features")
-    flagged = scored.withColumn("is_anomaly", F.when(F.col("anomaly_score") < F.lit(models.threshold), F.lit(1))
-                                .otherwise(F.lit(0)))
-    with_prob = boosting.drop_probability(models.classifier, flagged)
-    return boosting.predicted_focus(models.regressor, with_prob)
+    """Adds the outputs of the models at hand, without a shuffle.
+
+    The forest gives anomaly_score and is_anomaly, the classifier focus_drop_prob, the regressor focus_score_predicted.
+    """
+    if models.forest:
+        laps = isolation.score_anomalies(anomaly_features(laps), models.forest).drop("features")
+        laps = laps.withColumn("is_anomaly", F.when(F.col("anomaly_score") < models.threshold, 1).otherwise(0))
+    if models.classifier:
+        laps = boosting.drop_probability(models.classifier, laps)
+    if models.regressor:
+        laps = boosting.predicted_focus(models.regressor, laps)
+    return laps

@@ -286,10 +286,7 @@ def lap_features(signals: DataFrame) -> DataFrame:
             .agg(*aggs))
 
 
-def reduction_stats(wide: DataFrame, series: DataFrame) -> DataFrame:
-    """Rows before (wide frames) and after (dense 1 Hz series) resampling, per session."""
-    before = wide.groupBy("session_id").agg(F.count(F.lit(1)).alias("wide_rows"))
-    after = series.groupBy("session_id").agg(F.count(F.lit(1)).alias("series_rows"))
-    return (before.join(after, "session_id", "left")
-            .select("session_id", "wide_rows", F.coalesce("series_rows", F.lit(0)).alias("series_rows"),
-                    F.try_divide(F.col("wide_rows").cast("double"), F.col("series_rows").cast("double")).alias("ratio")))
+def reduction_stats(series: DataFrame) -> DataFrame:
+    """Rows before (wide frames) and after resampling per session, from a 1 Hz series with ``frame_counts``."""
+    return (series.groupBy("session_id").agg(F.sum("frames").alias("wide_rows"), F.count(F.lit(1)).alias("series_rows"))
+            .withColumn("ratio", F.col("wide_rows") / F.col("series_rows")))

@@ -63,10 +63,7 @@ def run_telemetry_job(spark: SparkSession, data_dir: str, out: str | None = None
     laps = signals.lap_features(written)
     sinks.write_stage(laps, paths["laps"])
     lap_table = spark.read.parquet(paths["laps"])
-    reduction = (written.groupBy("session_id")
-                 .agg(F.sum("frames").alias("wide_rows"), F.count(F.lit(1)).alias("series_rows"))
-                 .withColumn("ratio", F.col("wide_rows") / F.col("series_rows")))
-    reports = {"reduction": reduction}
+    reports = {"reduction": signals.reduction_stats(written)}
     if listed_only:
         check = manifest.session_manifest_check(listed, tel, inputs.lap_timing(spark, data_dir),
                                                 inputs.weather(spark, data_dir))
@@ -88,7 +85,7 @@ def run_scoring_job(spark: SparkSession, data_dir: str, out: str | None = None,
     root = _out(spark, out)
     laps = lap_features if lap_features is not None else run_telemetry_job(spark, data_dir, root, listed_only=False).result
     timed = scoring.timed_laps(laps, inputs.lap_timing(spark, data_dir), inputs.weather(spark, data_dir))
-    scored = scoring.score_laps(timed).select(*SCORED_COLUMNS)
+    scored = scoring.score_laps(timed, official_times=inputs.has_lap_times(spark, data_dir)).select(*SCORED_COLUMNS)
     path = f"{root}/scored_laps"
     sinks.write_stage(scored, path)
     table = spark.read.parquet(path).select(*SCORED_COLUMNS)
@@ -101,11 +98,11 @@ def integrate_and_score_laps_job(spark: SparkSession, data_dir: str) -> DataFram
     return run_scoring_job(spark, data_dir).result
 
 
-def run_baselines_job(spark: SparkSession, data_dir: str, out: str | None = None) -> JobResult:
+def run_baselines_job(spark: SparkSession, data_dir: str, out: str | None = None, saved: str | None = None) -> JobResult:
     """Predicted laps to written baselines (JSON per session) and personalised laps."""
     root = _out(spark, out)
     scored = run_scoring_job(spark, data_dir, root).result
-    fitted = models.train_models(scored)
+    fitted = models.load_models(spark, saved) if saved else models.train_models(scored)
     predicted = models.predict_laps(scored, fitted)
     predicted = boosting.stable(predicted)
     baselines = drivers.driver_baselines(predicted)
@@ -136,9 +133,9 @@ def stream_resample_telemetry(spark: SparkSession, data_dir: str, lateness: str
     return telemetry_stream.read_resampled(spark, f"{root}/sink")
 
 
-def stream_score_lap_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_lap_requests(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Lap records read as a stream, each scored, predicted and alerted (invalid ones also logged)."""
-    _, fitted = model_jobs._trained(spark, data_dir)
+    _, fitted = model_jobs.laps_and_models(spark, data_dir, saved, ["classifier", "forest"])
     root = scratch_path(spark, "stream-score")
     record_stream.run_score_stream(spark, table_files(data_dir, "lap_requests"), f"{root}/scored", f"{root}/errors",
                                    f"{root}/checkpoint", fitted)

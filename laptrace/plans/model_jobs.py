@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Collection
+from dataclasses import replace
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laptrace.config import DEFAULT_GRID
@@ -10,6 +15,7 @@ from laptrace.functions import rules
 from laptrace.operators import boosting, isolation, laps as lapviews, modeling, models, records, scoring, treeshap
 from laptrace.plans import inputs, scoring_jobs
 from laptrace.plans.scoring_jobs import SCORED_COLUMNS
+from laptrace.session import output_root
 from laptrace.sources.records import parse_lap_records
 
 LAP_KEY = ("session_id", "vehicle_id", "vehicle_number", "lap")
@@ -47,31 +53,51 @@ def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return modeling.assign_folds(train, ("session_id", "label")).select(*LAP_KEY, "label", "fold")
 
 
-# Model training and application.  Every query below fits the models it
-# needs from the scored laps of ``data_dir``.
+# The queries below take the models from the folder ``saved`` of an earlier ``save_models``.  Without one, they fit the
+# models that they use on the scored laps of ``data_dir``.
 
 PREDICTION_COLUMNS = ("anomaly_score", "is_anomaly", "focus_drop_prob", "focus_score_predicted")
 
 
-def _trained(spark: SparkSession, data_dir: str):
-    laps = boosting.stable(scoring_jobs.scored(spark, data_dir))
-    return laps, models.train_models(laps)
+def laps_and_models(spark: SparkSession, data_dir: str, saved: str | None = None,
+                    parts: Collection[str] = models.PARTS) -> tuple[DataFrame, models.LapModels]:
+    """The scored laps, and at least the models named in ``parts``."""
+    laps = scoring_jobs.scored(spark, data_dir)
+    if saved:
+        return laps, models.load_models(spark, saved)
+    laps = boosting.stable(laps)
+    return laps, models.train_models(laps, parts=parts)
 
 
-def predicted(spark: SparkSession, data_dir: str):
-    """(predicted laps, fitted models) for the scored laps of ``data_dir``."""
-    laps, fitted = _trained(spark, data_dir)
-    return models.predict_laps(laps, fitted).select(*SCORED_COLUMNS, *PREDICTION_COLUMNS), fitted
+def predicted(spark: SparkSession, data_dir: str, saved: str | None = None, parts: Collection[str] = models.PARTS) -> DataFrame:
+    """Scored laps with the outputs of at least the models named in ``parts``."""
+    return models.predict_laps(*laps_and_models(spark, data_dir, saved, parts))
 
 
-def train_and_predict_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_predict_laps(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Scored laps with anomaly score and flag, drop probability and predicted next focus."""
-    return predicted(spark, data_dir)[0]
+    return predicted(spark, data_dir, saved).select(*SCORED_COLUMNS, *PREDICTION_COLUMNS)
 
 
-def predict_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_laps(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """The four model outputs per scored lap."""
-    return predicted(spark, data_dir)[0].select(*LAP_KEY, *PREDICTION_COLUMNS)
+    return predicted(spark, data_dir, saved).select(*LAP_KEY, *PREDICTION_COLUMNS)
+
+
+def save_and_reload_models(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Fit and save all models, then count the laps on which the reloaded models answer otherwise: there must be none."""
+    laps, fitted = laps_and_models(spark, data_dir)
+    path = path or f"{output_root(spark)}/models"
+    models.save_models(spark, fitted, path)
+    reloaded = models.load_models(spark, path)
+    first = models.predict_laps(laps, fitted).withColumnsRenamed({c: f"first_{c}" for c in PREDICTION_COLUMNS})
+    both = models.predict_laps(first, reloaded)
+    changed = lambda *names: F.count_if(~reduce(and_, [F.col(c).eqNullSafe(F.col(f"first_{c}")) for c in names]))
+    counts = both.agg(F.count(F.lit(1)).alias("rows_scored"), changed("focus_drop_prob").alias("classifier"),
+                      changed("focus_score_predicted").alias("regressor"), changed("anomaly_score", "is_anomaly").alias("anomaly"))
+    threshold = F.when(F.col("model") == "anomaly", F.lit(reloaded.threshold))
+    return (counts.unpivot("rows_scored", ["classifier", "regressor", "anomaly"], "model", "rows_changed")
+            .select("model", "rows_scored", "rows_changed", threshold.alias("threshold")))
 
 
 def fit_drop_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,91 +160,95 @@ def tune_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "contamination double, trees int, mean_score double, chosen boolean")
 
 
-def score_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_anomalies(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Anomaly score and flag of every scored lap from the tuned forest."""
-    laps, fitted = _trained(spark, data_dir)
-    x = isolation.score_anomalies(models.anomaly_features(laps), fitted.forest)
-    return (x.withColumn("is_anomaly", F.when(F.col("anomaly_score") < F.lit(fitted.threshold), 1).otherwise(0))
-            .select(*LAP_KEY, "anomaly_score", "is_anomaly"))
+    return predicted(spark, data_dir, saved, ["forest"]).select(*LAP_KEY, "anomaly_score", "is_anomaly")
 
 
-def predict_with_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+def lap_anomaly_report(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
+    """The flagged laps with score, focus and alert level, beside their session's laps, anomalies and anomaly rate."""
+    session = Window.partitionBy("session_id")
+    laps = predicted(spark, data_dir, saved, ["forest"]).select(
+        *LAP_KEY, "anomaly_score", "FocusScore_smooth", "alert_level", "is_anomaly",
+        F.count(F.lit(1)).over(session).alias("session_laps"), F.count_if(F.col("is_anomaly") == 1).over(session).alias("session_anomalies"))
+    rate = 100 * F.col("session_anomalies") / F.col("session_laps")
+    return laps.where("is_anomaly = 1").drop("is_anomaly").withColumn("anomaly_percent", rate)
+
+
+def predict_with_confidence(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Clipped next focus, anomaly flag and confidence grade per lap."""
-    return lapviews.predict_with_confidence(train_and_predict_laps(spark, data_dir))
+    return lapviews.predict_with_confidence(predicted(spark, data_dir, saved))
 
 
-def evaluate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_alerts(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Live-scoring alert rules on predicted laps."""
-    return lapviews.evaluate_alerts(train_and_predict_laps(spark, data_dir))
+    return lapviews.evaluate_alerts(predicted(spark, data_dir, saved, ["classifier", "forest"]))
 
 
-def prediction_alert_level(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_alert_level(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Alert level from predicted next focus and drop probability."""
-    return lapviews.prediction_alert_level(train_and_predict_laps(spark, data_dir))
+    return lapviews.prediction_alert_level(predicted(spark, data_dir, saved, ["classifier", "regressor"]))
 
 
-def lap_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def lap_indicators(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Focus offset, risk percent and focus zone per lap."""
-    return lapviews.lap_indicators(train_and_predict_laps(spark, data_dir))
+    return lapviews.lap_indicators(predicted(spark, data_dir, saved, ["classifier"]))
 
 
-def event_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_markers(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Timeline tags per lap."""
-    return lapviews.event_markers(train_and_predict_laps(spark, data_dir))
+    return lapviews.event_markers(predicted(spark, data_dir, saved, ["forest"]))
 
 
-def event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_log(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Notable laps with their tags."""
-    return lapviews.event_log(train_and_predict_laps(spark, data_dir))
+    return lapviews.event_log(predicted(spark, data_dir, saved, ["forest"]))
 
 
-def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def classification_report(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Per-class precision, recall, F1 and support on the classifier's test rows."""
-    pred, _ = predicted(spark, data_dir)
-    test = modeling.stratified_split(pred).where(F.col("split") == "test")
-    return boosting.classification_report(test)
+    split = modeling.stratified_split(predicted(spark, data_dir, saved, ["classifier"]))
+    return boosting.classification_report(split.where(F.col("split") == "test"))
 
 
-def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def roc_auc(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Test ROC AUC of the drop probability."""
-    pred, _ = predicted(spark, data_dir)
-    test = modeling.stratified_split(pred).where(F.col("split") == "test")
-    return boosting.roc_auc(test)
+    split = modeling.stratified_split(predicted(spark, data_dir, saved, ["classifier"]))
+    return boosting.roc_auc(split.where(F.col("split") == "test"))
 
 
-def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def regression_metrics(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """MSE, RMSE and R squared of the regressor on its test rows."""
-    pred, _ = predicted(spark, data_dir)
-    test = modeling.random_split(pred).where(F.col("split") == "test")
-    return boosting.regression_metrics(test)
+    split = modeling.random_split(predicted(spark, data_dir, saved, ["regressor"]))
+    return boosting.regression_metrics(split.where(F.col("split") == "test"))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Top ten features of each boosted model."""
-    _, fitted = _trained(spark, data_dir)
+    _, fitted = laps_and_models(spark, data_dir, saved, ["classifier", "regressor"])
     rows = (boosting.feature_importance(fitted.classifier, "classifier")
             + boosting.feature_importance(fitted.regressor, "regressor"))
     return spark.createDataFrame(rows, "model string, rank int, feature string, importance double")
 
 
-def _explained(spark: SparkSession, data_dir: str):
-    laps, fitted = _trained(spark, data_dir)
+def _explained(spark: SparkSession, data_dir: str, saved: str | None = None):
+    laps, fitted = laps_and_models(spark, data_dir, saved, ["classifier"])
     return treeshap.explain(laps, fitted.classifier, keep=LAP_KEY)
 
 
-def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_predictions(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Per lap and feature, the attribution of the drop prediction in log-odds, with the base value."""
-    return treeshap.long_attributions(_explained(spark, data_dir), LAP_KEY)
+    return treeshap.long_attributions(_explained(spark, data_dir, saved), LAP_KEY)
 
 
-def top_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_attributions(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Per lap, the ten features with the largest absolute attribution."""
-    return treeshap.top_attributions(_explained(spark, data_dir), LAP_KEY)
+    return treeshap.top_attributions(_explained(spark, data_dir, saved), LAP_KEY)
 
 
-def attribution_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_directions(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Per lap, features with |attribution| > 0.1 and whether they raise or lower risk."""
-    return treeshap.attribution_directions(_explained(spark, data_dir), LAP_KEY)
+    return treeshap.attribution_directions(_explained(spark, data_dir, saved), LAP_KEY)
 
 
 def _request_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,24 +256,23 @@ def _request_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_lap_records(first)
 
 
-def predict_lap_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_lap_requests(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Drop probability, clipped next focus, anomaly flag and confidence per distinct request."""
-    _, fitted = _trained(spark, data_dir)
+    _, fitted = laps_and_models(spark, data_dir, saved)
     recs = _request_records(spark, data_dir)
-    valid = recs.where(F.col("valid"))
-    pred = models.predict_laps(valid, fitted)
     p = F.col("focus_score_predicted")
-    out = pred.select(
-        "request_id", "focus_drop_prob",
-        F.least(F.greatest(p, F.lit(0.0)), F.lit(100.0)).alias("focus_score_predicted"),
-        (F.col("is_anomaly") == 1).alias("is_anomaly"), "anomaly_score",
-        rules.confidence(F.col("focus_drop_prob")).alias("confidence"))
-    return recs.select("request_id").join(out, "request_id", "left")
+    outputs = {
+        "focus_drop_prob": F.col("focus_drop_prob"),
+        "focus_score_predicted": F.least(F.greatest(p, F.lit(0.0)), F.lit(100.0)),
+        "is_anomaly": F.col("is_anomaly") == 1, "anomaly_score": F.col("anomaly_score"),
+        "confidence": rules.confidence(F.col("focus_drop_prob")),
+    }
+    return models.predict_laps(recs, fitted).select("request_id", *[F.when(F.col("valid"), c).alias(n) for n, c in outputs.items()])
 
 
-def explain_lap_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_lap_requests(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Top-ten attributions with risk direction for each valid incoming lap record."""
-    _, fitted = _trained(spark, data_dir)
+    _, fitted = laps_and_models(spark, data_dir, saved, ["classifier"])
     valid = _request_records(spark, data_dir).where(F.col("valid"))
     explained = treeshap.explain(valid, fitted.classifier, keep=("request_id",))
     top = treeshap.top_attributions(explained, ("request_id",))
@@ -252,10 +281,22 @@ def explain_lap_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.withColumn("direction", direction)
 
 
-def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model card as (model, metric, value) rows: splits, positives, grid, parameters, metrics, features."""
-    pred, fitted = predicted(spark, data_dir)
-    pred = boosting.stable(pred)
+def _cross_validated(laps: DataFrame, kind: str, params: boosting.BoostParams) -> tuple:
+    """The result row of three-fold cross-validation of the settings in use, on the model's training rows."""
+    split = modeling.stratified_split(laps) if kind == "classifier" else modeling.random_split(laps)
+    strata = ("session_id", "label") if kind == "classifier" else ("session_id",)
+    folded = modeling.assign_folds(split.where(F.col("split") == "train"), strata)
+    train = (boosting.classifier_input(folded, modeling.class_weights(split), keep=("fold",)) if kind == "classifier"
+             else boosting.regressor_input(folded, keep=("fold",)))
+    grid = replace(DEFAULT_GRID, trees=(params.trees,), depth=(params.depth,), rate=(params.rate,),
+                   row_sample=(params.row_sample,), col_sample=(params.col_sample,))
+    return boosting.grid_search(boosting.stable(train), kind, grid)[0][0]
+
+
+def model_report(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
+    """Model card as (model, metric, value) rows: splits, positives, settings, cross-validated and test metrics, features."""
+    laps, fitted = laps_and_models(spark, data_dir, saved)
+    pred = boosting.stable(models.predict_laps(laps, fitted))
     split = modeling.stratified_split(pred)
     rsplit = modeling.random_split(pred)
     test = split.where(F.col("split") == "test")
@@ -266,17 +307,18 @@ def model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rep = {r["name"]: r for r in boosting.classification_report(test).collect()}
     reg = boosting.regression_metrics(rsplit.where(F.col("split") == "test")).first()
     anomaly_rate = pred.agg(F.avg("is_anomaly")).first()[0]
-    grid = DEFAULT_GRID
-    n_grid = len(grid.trees) * len(grid.depth) * len(grid.rate) * len(grid.row_sample) * len(grid.col_sample)
     rows = [
         ("data", "train_rows", float(sizes["train"])), ("data", "test_rows", float(sizes["test"])),
         ("data", "positive_share", float(sizes["positive_share"] or 0.0)),
-        ("search", "grid_size", float(n_grid)), ("search", "folds", float(grid.folds)),
+        ("validation", "settings", 1.0), ("validation", "folds", float(DEFAULT_GRID.folds)),
     ]
     for name, params in (("classifier", boosting.CLASSIFIER_PARAMS), ("regressor", boosting.REGRESSOR_PARAMS)):
         rows += [(name, "trees", float(params.trees)), (name, "depth", float(params.depth)),
                  (name, "rate", params.rate), (name, "row_sample", params.row_sample),
                  (name, "col_sample", params.col_sample)]
+        metric = "roc_auc" if name == "classifier" else "r2"
+        mean, deviation = _cross_validated(pred, name, params)[6:8]
+        rows += [(name, f"validated_{metric}", mean), (name, f"validated_{metric}_deviation", deviation)]
     rows += [("classifier", "test_roc_auc", float(auc)),
              ("classifier", "test_accuracy", float(rep["accuracy"]["f1"])),
              ("classifier", "test_f1_positive", float(rep["1"]["f1"])),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laptrace.config import LAP_FEATURE_COLUMNS
@@ -33,7 +33,8 @@ def timed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fully scored laps, computed from the raw tables."""
-    return scoring.score_laps(timed(spark, data_dir)).select(*SCORED_COLUMNS)
+    laps = scoring.score_laps(timed(spark, data_dir), official_times=inputs.has_lap_times(spark, data_dir))
+    return laps.select(*SCORED_COLUMNS)
 
 
 def lap_time_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,10 +105,10 @@ def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def level_distribution_of(laps: DataFrame, col: str = "load_level") -> DataFrame:
-    totals = laps.groupBy("session_id").agg(F.count(F.lit(1)).alias("_total"))
-    counts = laps.where(F.col(col).isNotNull()).groupBy("session_id", col).agg(F.count(F.lit(1)).alias("laps"))
-    return (counts.join(totals, "session_id")
-            .select("session_id", col, "laps", (F.col("laps") / F.col("_total")).alias("share")))
+    """Laps per level and their share of all the session's laps, those without a level included."""
+    counts = laps.groupBy("session_id", col).agg(F.count(F.lit(1)).alias("laps"))
+    total = F.sum("laps").over(Window.partitionBy("session_id"))
+    return counts.withColumn("share", F.col("laps") / total).where(F.col(col).isNotNull())
 
 
 def level_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

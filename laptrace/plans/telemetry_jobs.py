@@ -52,5 +52,4 @@ def lap_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reduction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows before and after resampling per session."""
-    wide = wide_frames(spark, data_dir)
-    return signals.reduction_stats(wide, signals.resample_1hz(wide))
+    return signals.reduction_stats(signals.resample_1hz(wide_frames(spark, data_dir), frame_counts=True))

@@ -1,15 +1,10 @@
 """Streaming one-second channel means from raw readings.
 
-One stateful aggregation under an event-time watermark on ``timestamp``:
-per (session, vehicle, one-second window) it gathers the second's readings of
-the six channels - a vehicle-second holds at most a logger's rate of
-readings, so each group stays small - and resolves them on output:
-
-* per (frame key, channel) the reading with the smallest ``seq`` wins, so
-  repeats and later re-sends never change a value, whatever micro-batch they
-  arrive in;
-* each channel is the mean of its winning values; the lap range is the
-  smallest and largest lap among them.
+Under an event-time watermark on ``timestamp``, the state holds one reading per
+frame and channel: that with the smallest ``seq``.  Repeats and later re-sends
+therefore never change a value, whatever micro-batch they arrive in.  A
+second's channel mean is taken over these winners, and its lap range is their
+smallest and largest lap.
 
 Lateness: rows whose event time is older than the watermark (latest event
 time seen minus ``lateness``, default 2 hours) may be dropped, and their
@@ -17,12 +12,11 @@ window's state is discarded once the watermark passes it.
 
 Two output modes:
 
-* ``append`` emits a window once the watermark has passed it (the window is
-  closed); the newest windows stay in state until later data arrives;
-* ``update`` emits every window changed by a micro-batch.  ``run_resample``
-  then writes each micro-batch to its own folder (rewritten if the batch is
-  replayed), and ``read_resampled`` keeps the latest version of each window,
-  which is the final result over everything read so far.
+* ``append`` emits a second's means once the watermark has passed it; the
+  newest seconds stay in state until later data arrives;
+* ``update`` writes the winners that a micro-batch changed to a folder of that
+  batch (rewritten if the batch is replayed), and ``read_resampled`` takes the
+  means over the latest winners: the final result over everything read so far.
 
 Progress lives in the checkpoint folder: a restarted query neither loses nor
 repeats windows.
@@ -30,14 +24,13 @@ repeats windows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laptrace.config import CHANNELS, FRAME_KEY
 from laptrace.schemas import TELEMETRY
 
 DEFAULT_LATENESS = "2 hours"
-KEY = ("session_id", "vehicle_id", "window_start")
 
 
 def read_telemetry_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -48,44 +41,28 @@ def read_telemetry_stream(spark: SparkSession, path: str, files_per_trigger: int
     return reader.parquet(path)
 
 
-def _winners(readings: Column) -> Column:
-    """Readings not beaten by a smaller seq of the same frame and channel; exact copies once."""
-    def same(a, b):
-        return ((a["timestamp"] == b["timestamp"]) & (a["vehicle_number"] == b["vehicle_number"])
-                & (a["lap"] == b["lap"]) & (a["name"] == b["name"]))
-    kept = F.filter(readings, lambda r: ~F.exists(readings, lambda o: same(o, r) & (o["seq"] < r["seq"])))
-    return F.array_distinct(kept)
-
-
-def _channel_mean(winners: Column, channel: str) -> Column:
-    vals = F.transform(F.filter(winners, lambda r: r["name"] == channel), lambda r: r["value"])
-    return F.when(F.size(vals) > 0, F.aggregate(vals, F.lit(0.0), lambda acc, v: acc + v) / F.size(vals))
+def first_readings(readings: DataFrame, lateness: str = DEFAULT_LATENESS, channels: tuple[str, ...] = CHANNELS) -> DataFrame:
+    """The value with the smallest ``seq`` of every frame and channel."""
+    valid = F.col("telemetry_name").isin(*channels) & F.col("telemetry_value").isNotNull()
+    for key in FRAME_KEY:
+        valid = valid & F.col(key).isNotNull()
+    return (readings.where(valid).withWatermark("timestamp", lateness).groupBy(*FRAME_KEY, "telemetry_name")
+            .agg(F.min_by("telemetry_value", "seq").alias("value")))
 
 
-def stream_resample(readings: DataFrame, lateness: str = DEFAULT_LATENESS,
-                    channels: tuple[str, ...] = CHANNELS) -> DataFrame:
-    """Deduplicated one-second channel means per vehicle."""
-    cond = F.col("telemetry_name").isin(*channels) & F.col("telemetry_value").isNotNull()
-    for k in FRAME_KEY:
-        cond = cond & F.col(k).isNotNull()
-    reading = F.struct("seq", "timestamp", "vehicle_number", "lap", F.col("telemetry_name").alias("name"),
-                       F.col("telemetry_value").alias("value"))
-    grouped = (readings.where(cond).withWatermark("timestamp", lateness)
-               .groupBy("session_id", "vehicle_id", F.window("timestamp", "1 second").alias("w"))
-               .agg(F.collect_list(reading).alias("_r")))
-    win = _winners(F.col("_r"))
-    laps = F.transform(win, lambda r: r["lap"])
-    return grouped.select(
-        "session_id", "vehicle_id", F.col("w.start").alias("window_start"),
-        F.array_min(laps).alias("lap_min"), F.array_max(laps).alias("lap_max"),
-        *[_channel_mean(win, c).alias(c) for c in channels])
+def second_means(first: DataFrame, channels: tuple[str, ...] = CHANNELS) -> DataFrame:
+    """One-second channel means and lap range per vehicle."""
+    means = [F.avg(F.when(F.col("telemetry_name") == c, F.col("value"))).alias(c) for c in channels]
+    return (first.groupBy("session_id", "vehicle_id", F.window("timestamp", "1 second").alias("w"))
+            .agg(F.min("lap").alias("lap_min"), F.max("lap").alias("lap_max"), *means)
+            .select("session_id", "vehicle_id", F.col("w.start").alias("window_start"), "lap_min", "lap_max", *channels))
 
 
 def run_resample(spark: SparkSession, source: str, sink: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
                  files_per_trigger: int | None = None, output_mode: str = "update") -> None:
     """Drain folder ``source`` into ``sink`` through ``checkpoint`` and stop (``availableNow``)."""
-    out = stream_resample(read_telemetry_stream(spark, source, files_per_trigger), lateness)
-    writer = out.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    first = first_readings(read_telemetry_stream(spark, source, files_per_trigger), lateness)
+    writer = (second_means(first) if output_mode == "append" else first).writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if output_mode == "append":
         q = writer.format("parquet").trigger(availableNow=True).start(sink)
     else:
@@ -96,7 +73,6 @@ def run_resample(spark: SparkSession, source: str, sink: str, checkpoint: str, l
 
 
 def read_resampled(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest version of each window written by ``run_resample`` in update mode."""
-    rows = spark.read.parquet(sink)
-    w = Window.partitionBy(*KEY).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn", "batch_id")
+    """One-second means over all that ``run_resample`` wrote in update mode."""
+    latest = spark.read.parquet(sink).groupBy(*FRAME_KEY, "telemetry_name").agg(F.max_by("value", "batch_id").alias("value"))
+    return second_means(latest)

@@ -26,7 +26,7 @@ def test_treeshap_additive_and_exact(spark, planted):
     x, df = planted
     model = GBTClassifier(maxIter=6, maxDepth=3, seed=1).fit(df)
     trees = treeshap._arrays(treeshap.tree_nodes(model))
-    phi, base = treeshap.explain_rows(trees, x[:25], 4)
+    phi, base = treeshap.explain_rows(trees, x[:25])
     p = np.array([r[0] for r in model.transform(df.limit(25)).select(vector_to_array("probability")[1]).collect()])
     assert np.abs(base + phi.sum(axis=1) - np.log(p / (1 - p))).max() < 1e-9
 
@@ -49,8 +49,7 @@ def test_treeshap_additive_and_exact(spark, planted):
             for s in itertools.combinations(rest, k):
                 w = factorial(len(s)) * factorial(3 - len(s)) / factorial(4)
                 brute[i] += w * (cond(t, row, set(s) | {i}) - cond(t, row, set(s)))
-    fast = np.zeros(4)
-    treeshap.tree_attributions(row, t, fast)
+    fast = treeshap.tree_attributions(x, t)[7]
     assert np.abs(brute - fast).max() < 1e-12
 
 
@@ -125,3 +124,52 @@ def test_grid_search_keeps_every_setting_and_matches_a_hand_run(spark):
         aucs.append(_rank_sum_auc([r["label"] for r in held], [r["s"] for r in held]))
     assert rows_out[0][6] == pytest.approx(np.mean(aucs))
     assert rows_out[0][7] == pytest.approx(np.std(aucs, ddof=1)) or rows_out[0][7] == pytest.approx(np.std(aucs))
+
+
+@pytest.mark.parametrize("share", [0.0, 0.05, 0.37, 0.5, 1.0])
+def test_exact_quantile_interpolates_like_a_sorted_list(spark, share):
+    values = [0.5] * 40 + [float(v) for v in np.random.default_rng(2).normal(size=61)]
+    df = spark.createDataFrame([(v,) for v in [*values, None]], "v double").repartition(6)
+    assert isolation.exact_quantile(df, "v", share) == pytest.approx(np.quantile(values, share), abs=1e-12)
+
+
+def test_boosted_models_beat_a_constant(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(400, 3))
+    rows = [(list(map(float, v)), float(v[0] > 0.3), float(3 * v[1]), 1.0) for v in x]
+    df = spark.createDataFrame(rows, "f array<double>, high double, level double, weight double").coalesce(1).select(
+        array_to_vector("f").alias("features"), "high", "level", "weight").cache()
+    few = boosting.BoostParams(trees=10, depth=3, rate=0.3)
+    clf = boosting.fit_drop_classifier(df.withColumnRenamed("high", "label"), few)
+    assert clf.transform(df).where("prediction = high").count() > 380
+    reg = boosting.fit_focus_regressor(df.withColumnRenamed("level", "label"), few)
+    error = reg.transform(df).agg(F.avg((F.col("prediction") - F.col("level")) ** 2) / F.var_pop("level")).first()[0]
+    assert error < 0.2
+
+
+def test_reloaded_models_score_as_before(spark):
+    from laptrace.plans import model_jobs
+    from tests.compare import data_dir
+
+    rows = model_jobs.save_and_reload_models(spark, data_dir("sf0.01")).collect()
+    assert {r["model"] for r in rows} == {"classifier", "regressor", "anomaly"}
+    assert all(r["rows_changed"] == 0 and r["rows_scored"] > 0 for r in rows)
+    assert [r["model"] for r in rows if r["threshold"] is not None] == ["anomaly"]
+
+
+def test_views_of_stand_in_predictions(spark):
+    """The predictions are made up for the test."""
+    from laptrace.operators import laps, treeshap
+
+    rows = [("s", "v", 7, 1, 1, 0, 0, 0, 80.0, 0.9), ("s", "v", 7, 2, 0, 0, 0, 1, 40.0, 0.1), ("s", "v", 7, 3, 0, 0, 0, 0, None, None)]
+    df = spark.createDataFrame(rows, "session_id string, vehicle_id string, vehicle_number int, lap int, focus_drop_next int, "
+                               "mistake_event int, alert_level int, is_anomaly int, FocusScore_smooth double, focus_drop_prob double")
+    tags = {(r["lap"], r["tag"]) for r in laps.event_markers(df).collect()}
+    assert {t for t in tags if t[0] < 3} == {(1, "focus_drop"), (2, "anomaly")}
+    gauges = {r["lap"]: (r["focus_offset"], r["risk"]) for r in laps.lap_indicators(df).collect()}
+    assert gauges == {1: (30.0, 90.0), 2: (-10.0, 10.0), 3: (-50.0, 0.0)}
+    explained = spark.createDataFrame([(1, [0.05, -0.4, 0.4], ["a", "b", "c"], 0.0)],
+                                      "id int, attributions array<double>, _names array<string>, base_value double")
+    assert [r["feature"] for r in treeshap.top_attributions(explained, ("id",), 2).orderBy("rank").collect()] == ["b", "c"]
+    ways = {r["feature"]: r["direction"] for r in treeshap.attribution_directions(explained, ("id",)).collect()}
+    assert ways == {"b": "decreases_risk", "c": "increases_risk"}

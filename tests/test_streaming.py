@@ -48,3 +48,19 @@ def test_stream_resample_equals_batch_across_restart(spark):
     expected = rounded(batch_means(tel))
     assert out.count() == expected.count()
     assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
+
+
+def test_closed_seconds_are_appended_once(spark):
+    """The readings are made up: two of one frame, and a much later one that closes their second."""
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    tel = spark.read.parquet(data_dir("odd") + "/telemetry.parquet")
+    row = tel.where("vehicle_id is not null and vehicle_number is not null").limit(1).withColumn("lap", F.lit(1).cast(tel.schema["lap"].dataType))
+    row = row.withColumn("telemetry_name", F.lit(CHANNELS[0]))
+    parts = [("2024-05-01 10:00:00.5", 2, 8.0), ("2024-05-01 10:00:00.5", 1, 4.0), ("2024-05-01 10:00:00.7", 3, 6.0),
+             ("2024-05-01 16:00:00", 4, 1.0)]
+    for i, (at, seq, value) in enumerate(parts):
+        made = {"timestamp": F.lit(at), "seq": F.lit(seq), "telemetry_value": F.lit(value)}
+        row.withColumns({c: v.cast(tel.schema[c].dataType) for c, v in made.items()}).write.parquet(f"{root}/src/part={i}")
+    stream.run_resample(spark, f"{root}/src", f"{root}/sink", f"{root}/ckpt", output_mode="append")
+    rows = spark.read.parquet(f"{root}/sink").collect()
+    assert [r[CHANNELS[0]] for r in rows] == [5.0]
