@@ -74,6 +74,7 @@ def literal_spans(text: str) -> list[Span]:
     constants: dict[str, list[tuple[int, int]]] = {}
     found: set[tuple[int, int]] = set()
     target, parts, last, joined = None, [], None, False
+    run = (-1, -1)  # the unquoted value being read
 
     def settle() -> None:
         if target and parts:
@@ -97,10 +98,16 @@ def literal_spans(text: str) -> list[Span]:
             joined = True
         else:
             last = m[0].strip("\"'")
+            if target and kind != "text" and start == run[1] and not m[0].startswith("->"):  # punctuation within a value
+                run = (run[0], end)
+                if any(map(str.isdigit, text[run[0]:end])):
+                    parts = [p for p in parts if p[0] != run[0]] + [run]
+                continue
             if target and parts and not joined:  # the value ended before this word
                 settle()
                 target, parts = None, []
             if target and joined:
+                run = (start, end) if kind != "text" and last not in constants else (-1, -1)
                 if kind == "text":
                     parts = parts + [(start + 1, end - 1)]
                 elif kind == "name" and last in constants:
@@ -113,9 +120,9 @@ def literal_spans(text: str) -> list[Span]:
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
-    """Pattern spans, and literal spans outside them; both in code points, in order."""
+    """Pattern spans, and literal spans that reach beyond them; both in code points, in order."""
     base = sorted(pattern_spans(text), key=lambda s: (s[1], KINDS.index(s[0])))
-    more = [s for s in literal_spans(text) if not any(b[1] < s[2] and s[1] < b[2] for b in base)]
+    more = [s for s in literal_spans(text) if not any(b[1] <= s[1] and s[2] <= b[2] for b in base)]
     return base, more
 
 
