@@ -67,11 +67,24 @@ def literal_score(value: str) -> float:
     return min(len(set(value)), 16) / 8 + kinds / 2
 
 
+def distinct_parts(value: list) -> list[tuple[int, int]]:
+    """The literals that a value reaches, each once; a value lists literals and the values of other constants."""
+    found, seen, waiting = {}, set(), [value]
+    while waiting:
+        item = waiting.pop()
+        if isinstance(item, tuple):
+            found[item] = None
+        elif id(item) not in seen:
+            seen.add(id(item))
+            waiting += reversed(item)
+    return list(found)
+
+
 def literal_spans(text: str) -> list[Span]:
     """Literals whose own score and that of a name they reach add up to ``LEAST_SCORE``."""
     if "=" not in text and ":" not in text:
         return []
-    constants: dict[str, list[tuple[int, int]]] = {}
+    constants: dict[str, list] = {}
     found: set[tuple[int, int]] = set()
     target, parts, last, joined = None, [], None, False
     run = (-1, -1)  # the unquoted value being read
@@ -81,9 +94,9 @@ def literal_spans(text: str) -> list[Span]:
             constants[target] = parts
             score = name_score(target)
             if score >= 2:
-                whole = "".join(text[a:b] for a, b in parts)
-                if score + literal_score(whole) >= LEAST_SCORE:
-                    found.update(parts)
+                reached = distinct_parts(parts)
+                if score + literal_score("".join(text[a:b] for a, b in reached)) >= LEAST_SCORE:
+                    found.update(reached)
 
     for m in TOKEN.finditer(text):
         kind, (start, end) = m.lastgroup, m.span()
@@ -111,7 +124,7 @@ def literal_spans(text: str) -> list[Span]:
                 if kind == "text":
                     parts = parts + [(start + 1, end - 1)]
                 elif kind == "name" and last in constants:
-                    parts = parts + constants[last][:64]  # more parts than a secret can have
+                    parts = parts + [constants[last]]
                 elif kind == "bare" or not parts and any(map(str.isdigit, last)):
                     parts = parts + [(start, end)]
                 joined = False
