@@ -31,9 +31,11 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile("[0-9]")
 
-SPAN_TOKENS = 21
+SPAN_TOKENS = 39  # an IPv6 address: eight groups of up to four letters and digits in turn, and seven colons
 TRIGGER = re.compile(r"[0-9@]|[\[(]at[\])]")
 SPELLED_AT = re.compile(r"[\[(]at[\])]")
+SPELLED_DOT = re.compile(r"\s*[\[(]dot[\])]\s*")
+HOST_WORDS = re.compile(r"\s*\S++(?:\s+[\[(]dot[\])]\s+\S++)*")
 SPACE = re.compile(r"\s")
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|.", re.S)
 
@@ -115,6 +117,24 @@ def stretches(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def word_before(text: str, at: int) -> int:
+    """Where the last word before a place starts."""
+    while at and text[at - 1].isspace():
+        at -= 1
+    while at and not text[at - 1].isspace():
+        at -= 1
+    return at
+
+
+def spelled_address(text: str, start: int, end: int) -> tuple[int, int]:
+    """A stretch with a spelled-out at sign, with the whole words beside it that the address goes on in."""
+    start = word_before(text, start)
+    while SPELLED_DOT.fullmatch(text, dot := word_before(text, start), start):
+        start = word_before(text, dot)
+    after = HOST_WORDS.match(text, end)
+    return start, after.end() if after else end
+
+
 def practice_lines(count: int = 200, seed: int = 11) -> list[tuple[str, list[Span]]]:
     """Invented lines with and without personal data, and where it lies."""
     rng = random.Random(seed)
@@ -204,9 +224,9 @@ def field_spans(text: str, weights: dict[str, np.ndarray]) -> list[Span]:
     """The best segmentation of every stretch into spans of personal data and other tokens."""
     found = []
     for start, end in stretches(text):
-        if SPELLED_AT.search(text, start, end):  # the address goes on in the words beside it
-            start, end = max(0, start - 30), end + 30
-        edges, pairs = candidates(text, start, min(end, len(text)))
+        if SPELLED_AT.search(text, start, end):
+            start, end = spelled_address(text, start, end)
+        edges, pairs = candidates(text, start, end)
         best, back = [0.0] * len(edges), [None] * len(edges)
         by_end: dict[int, list[int]] = {}
         for a, b in pairs:
