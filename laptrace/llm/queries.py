@@ -6,7 +6,10 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from laptrace.llm import bpe, context_mixing, language, near_duplicates, packing, personal_data, secrets, vector_duplicates, vector_search
+from laptrace.llm import (
+    bpe, context_mixing, language, near_duplicates, packing, personal_data, repeated_lines, secrets, source_divergence, vector_duplicates,
+    vector_search,
+)
 
 
 def tokenizer_file() -> str:
@@ -76,3 +79,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir)
     found = language.identify_languages(docs, language.fit_language_model(docs.where(fold(3) != 1)))
     return found.select("doc_id", (fold(3) == 1).alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once lines that an earlier one holds are gone."""
+    found = repeated_lines.drop_repeated_lines(spark, documents(spark, data_dir))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each source's vocabulary departs from the other sources and from its language."""
+    return source_divergence.source_divergence(spark, documents(spark, data_dir))

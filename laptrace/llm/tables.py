@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from laptrace.session import scratch_path
 
 FILTER_BITS = 1 << 26
+BUSY_KEYS = 1000
 
 
 def written(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
@@ -64,3 +65,16 @@ def largest(frame: DataFrame, value: Column, most: int) -> DataFrame:
             break
         least = row["band"]
     return frame.where(band >= least) if least is not None else frame.limit(0)
+
+
+def join_busy_keys(rows: DataFrame, keyed: DataFrame, key: str, count: str) -> DataFrame:
+    """Inner join with a table of one row per key, where a few keys may hold most rows.
+
+    ``count`` tells how many rows each key has.  Keys with more than one in ``BUSY_KEYS`` of these rows are fewer than
+    ``BUSY_KEYS``, so they are broadcast and their rows stay in place; the rows of all other keys are shuffled.
+    """
+    total = keyed.agg(F.sum(count)).first()[0] or 0
+    is_busy = F.col(count) * BUSY_KEYS > total
+    busy = keyed.where(is_busy)
+    quiet = rows.join(F.broadcast(busy.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(busy), key).unionByName(quiet.join(keyed.where(~is_busy), key))
