@@ -19,7 +19,7 @@ TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122
 PARTS = 1_000_000_000  # shares are whole parts of a billion
 PRIOR = 5  # added to every count
 TASK_TERMS = 300_000  # distinct terms that a task gathers before it passes its counts on
-BLOCK_CELLS = 500_000  # counts compared in one task at a time
+BLOCK_CELLS = 20_000  # counts compared in one task at a time
 CHUNK_CELLS = 2_000_000
 
 COUNTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.string()), ("docs", pa.int64()), ("n", pa.int64())])
