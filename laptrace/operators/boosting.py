@@ -138,10 +138,6 @@ def _finite(x: float) -> float:
     return x if x == x else float("-inf")
 
 
-GRID_RESULT_SCHEMA = ("model string, trees int, depth int, rate double, row_sample double, col_sample double, "
-                      "mean_metric double, std_metric double, best boolean")
-
-
 def drop_probability(model: GBTClassificationModel, laps: DataFrame, out: str = "focus_drop_prob") -> DataFrame:
     """Adds the classifier's probability of a focus drop (class 1)."""
     m = model.copy().setFeaturesCol("_features").setProbabilityCol("_prob").setRawPredictionCol("_raw") \

@@ -10,9 +10,9 @@ from operator import and_
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from laptrace.config import DEFAULT_GRID
+from laptrace.config import DEFAULT_GRID, ModelGrid
 from laptrace.functions import rules
-from laptrace.operators import boosting, isolation, laps as lapviews, modeling, models, records, scoring, treeshap
+from laptrace.operators import boosting, isolation, laps as lapviews, modeling, models, records, scoring, treeshap, tuning
 from laptrace.plans import inputs, scoring_jobs
 from laptrace.plans.scoring_jobs import SCORED_COLUMNS
 from laptrace.session import output_root
@@ -125,24 +125,50 @@ def fit_focus_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
         "train_rows long, nodes int")
 
 
-def grid_search_models(spark: SparkSession, data_dir: str, grid=DEFAULT_GRID) -> DataFrame:
-    """Three-fold cross-validated grid search for both boosted models, every setting kept.
+def _folded_laps(laps: DataFrame, kind: str, grid: ModelGrid = DEFAULT_GRID) -> DataFrame:
+    """A model's training rows in folds: stratified by label for the classifier, drawn within each session for the regressor."""
+    split = modeling.stratified_split(laps, seed=grid.seed) if kind == "classifier" else modeling.random_split(laps, seed=grid.seed)
+    strata = ("session_id", "label") if kind == "classifier" else ("session_id",)
+    folded = modeling.assign_folds(split.where(F.col("split") == "train"), strata, k=grid.folds, seed=grid.seed)
+    return (boosting.classifier_input(folded, modeling.class_weights(split), keep=("fold",)) if kind == "classifier"
+            else boosting.regressor_input(folded, keep=("fold",)))
+
+
+def _searched(laps: DataFrame, grid: ModelGrid) -> DataFrame:
+    return tuning.grid_results(_folded_laps(laps, "classifier", grid), "classifier", grid).union(
+        tuning.grid_results(_folded_laps(laps, "regressor", grid), "regressor", grid))
+
+
+def grid_search_models(spark: SparkSession, data_dir: str, grid: ModelGrid = DEFAULT_GRID) -> DataFrame:
+    """Cross-validated metric of every setting of the grid, for both boosted models; the best setting of each is marked."""
+    return _searched(boosting.stable(scoring_jobs.scored(spark, data_dir)), grid)
 
-    The classifier is scored by ROC AUC on label-stratified folds of its
-    training rows (weighted as in the final fit); the regressor by R squared
-    on folds drawn within each session.  One row per setting and model.
+
+def grid_search_refit(spark: SparkSession, data_dir: str, out: str | None = None, grid: ModelGrid = DEFAULT_GRID) -> DataFrame:
+    """Search the grid, fit each model's best setting again on all its training rows and score it on the held-out fifth.
+
+    Writes the result of every setting to ``grid_results`` and the models to ``classifier`` and ``regressor`` under ``out``.
     """
+    out = out or output_root(spark)
     laps = boosting.stable(scoring_jobs.scored(spark, data_dir))
-    split = modeling.stratified_split(laps)
-    folded = modeling.assign_folds(split.where(F.col("split") == "train"), ("session_id", "label"),
-                                   k=grid.folds, seed=grid.seed)
-    clf_train = boosting.stable(boosting.classifier_input(folded, modeling.class_weights(split), keep=("fold",)))
-    rsplit = modeling.random_split(laps)
-    rfolded = modeling.assign_folds(rsplit.where(F.col("split") == "train"), ("session_id",),
-                                    k=grid.folds, seed=grid.seed)
-    reg_train = boosting.stable(boosting.regressor_input(rfolded, keep=("fold",)))
-    rows = boosting.grid_search(clf_train, "classifier", grid)[0] + boosting.grid_search(reg_train, "regressor", grid)[0]
-    return spark.createDataFrame(rows, boosting.GRID_RESULT_SCHEMA)
+    _searched(laps, grid).coalesce(1).write.parquet(f"{out}/grid_results")
+    results = spark.read.parquet(f"{out}/grid_results")
+    split, rsplit = boosting.stable(modeling.stratified_split(laps, seed=grid.seed)), boosting.stable(modeling.random_split(laps, seed=grid.seed))
+    rows = []
+    for best in results.where("best").orderBy("model").collect():
+        params = boosting.BoostParams(*(best[name] for name in ("trees", *tuning.SETTING)), seed=grid.seed)
+        classifier = best["model"] == "classifier"
+        rows_of = split if classifier else rsplit
+        train = boosting.stable(boosting.classifier_input(split, modeling.class_weights(split)) if classifier else boosting.regressor_input(rsplit))
+        model = boosting.fit_drop_classifier(train, params) if classifier else boosting.fit_focus_regressor(train, params)
+        model.write().overwrite().save(f"{out}/{best['model']}")
+        test = rows_of.where("split = 'test'")
+        found = (boosting.roc_auc(boosting.drop_probability(model, test)) if classifier
+                 else boosting.regression_metrics(boosting.predicted_focus(model, test))).first()
+        metrics = (found["auc"], None) if classifier else (found["r2"], found["rmse"])
+        rows.append((*(best[name] for name in tuning.RESULT_COLUMNS[:7]), train.count(), test.count(), *metrics))
+    return spark.createDataFrame(rows, "model string, trees int, depth int, rate double, row_sample double, col_sample double, "
+                                       "cv_metric double, train_rows long, test_rows long, test_metric double, test_rmse double")
 
 
 def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,14 +309,9 @@ def explain_lap_requests(spark: SparkSession, data_dir: str, saved: str | None =
 
 def _cross_validated(laps: DataFrame, kind: str, params: boosting.BoostParams) -> tuple:
     """The result row of three-fold cross-validation of the settings in use, on the model's training rows."""
-    split = modeling.stratified_split(laps) if kind == "classifier" else modeling.random_split(laps)
-    strata = ("session_id", "label") if kind == "classifier" else ("session_id",)
-    folded = modeling.assign_folds(split.where(F.col("split") == "train"), strata)
-    train = (boosting.classifier_input(folded, modeling.class_weights(split), keep=("fold",)) if kind == "classifier"
-             else boosting.regressor_input(folded, keep=("fold",)))
     grid = replace(DEFAULT_GRID, trees=(params.trees,), depth=(params.depth,), rate=(params.rate,),
                    row_sample=(params.row_sample,), col_sample=(params.col_sample,))
-    return boosting.grid_search(boosting.stable(train), kind, grid)[0][0]
+    return boosting.grid_search(boosting.stable(_folded_laps(laps, kind)), kind, grid)[0][0]
 
 
 def model_report(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
