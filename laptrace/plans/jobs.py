@@ -19,6 +19,7 @@ from laptrace.plans import driver_jobs, inputs, model_jobs, scoring_jobs
 from laptrace.plans.scoring_jobs import SCORED_COLUMNS
 from laptrace.session import output_root, scratch_path
 from laptrace.sources import manifest, sinks
+from laptrace.streaming import live_laps
 from laptrace.streaming import records as record_stream
 from laptrace.streaming import telemetry as telemetry_stream
 
@@ -125,14 +126,19 @@ def table_files(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parque[t]"
 
 
-def stream_resample_telemetry(spark: SparkSession, data_dir: str, lateness: str = telemetry_stream.DEFAULT_LATENESS
-                              ) -> DataFrame:
+def stream_resample_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Telemetry read as a stream into deduplicated one-second means (final result)."""
     root = scratch_path(spark, "stream-resample")
-    telemetry_stream.run_resample(spark, table_files(data_dir, "telemetry"), f"{root}/sink", f"{root}/checkpoint", lateness)
+    telemetry_stream.run_resample(spark, table_files(data_dir, "telemetry"), f"{root}/sink", f"{root}/checkpoint")
     return telemetry_stream.read_resampled(spark, f"{root}/sink")
 
 
+def stream_live_laps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Telemetry read as a stream into finished laps with live score and alerts; the allowance of a day keeps every reading."""
+    inputs.apply_session_conf(spark)
+    return live_laps.run_live_laps(spark, table_files(data_dir, "telemetry"), scratch_path(spark, "live-laps"))
+
+
 def stream_score_lap_requests(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
     """Lap records read as a stream, each scored, predicted and alerted (invalid ones also logged)."""
     _, fitted = model_jobs.laps_and_models(spark, data_dir, saved, ["classifier", "forest"])

@@ -173,3 +173,29 @@ FROM (
 
 TELEMETRY_TO_LAP_FEATURES_SQL = _with(LAPS, """SELECT l.* FROM lap_features l
 WHERE l.session_id IN (SELECT session_id FROM race_sessions)""")
+
+STREAM_LIVE_LAPS_SQL = _with(LAPS + """,
+numbers AS (
+  SELECT *, coalesce(ThrottleJerk_1s_mean, 0) AS jerk, coalesce(SteerEntropy_10s_mean, 0) AS steer,
+    coalesce(BrakeSpikeRate_5s_mean, 0) AS brake, coalesce(speed_std, 0) AS spread
+  FROM lap_features
+  WHERE lap = floor(lap) AND lap != 32768
+    AND (session_id, vehicle_id, lap) IN (SELECT (session_id, vehicle_id, CAST(lap AS DOUBLE)) FROM telemetry WHERE lap IS NOT NULL)
+), loads AS (
+  SELECT *, 0.30 * (jerk - 15) / 10 + 0.25 * (steer - 1.4) / 0.4 + 0.20 * coalesce(MicroVariability_mean, 0) / 0.01
+    + 0.15 * (brake - 0.8) / 0.9 + 0.10 * (spread - 25) / 10 AS cli_raw
+  FROM numbers
+), focus AS (SELECT *, 100 - least(greatest(50 + 15 * cli_raw, 0), 100) AS focus_score FROM loads),
+fired AS (
+  SELECT *, list_filter([
+    CASE WHEN focus_score < 20 THEN {'code': 'focus_critical', 'level': 3} END,
+    CASE WHEN focus_score >= 20 AND focus_score < 30 THEN {'code': 'focus_low', 'level': 2} END,
+    CASE WHEN brake > 3 AND jerk > 20 THEN {'code': 'error_burst', 'level': 2} END,
+    CASE WHEN steer > 1.8 THEN {'code': 'steer_indecision', 'level': 1} END,
+    CASE WHEN spread > 35 THEN {'code': 'speed_degrading', 'level': 1} END], lambda x: x IS NOT NULL) AS fired
+  FROM focus
+)""", """
+SELECT session_id, vehicle_id, vehicle_number, CAST(lap AS INT) AS lap, cli_raw, focus_score,
+  coalesce(list_max(list_transform(fired, lambda x: x.level)), 0) AS alert_level,
+  CASE WHEN len(fired) = 0 THEN ['nominal'] ELSE list_transform(fired, lambda x: x.code) END AS alerts
+FROM fired""")

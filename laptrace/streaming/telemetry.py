@@ -1,25 +1,14 @@
 """Streaming one-second channel means from raw readings.
 
-Under an event-time watermark on ``timestamp``, the state holds one reading per
-frame and channel: that with the smallest ``seq``.  Repeats and later re-sends
-therefore never change a value, whatever micro-batch they arrive in.  A
-second's channel mean is taken over these winners, and its lap range is their
-smallest and largest lap.
-
-Lateness: rows whose event time is older than the watermark (latest event
-time seen minus ``lateness``, default 2 hours) may be dropped, and their
-window's state is discarded once the watermark passes it.
-
-Two output modes:
-
-* ``append`` emits a second's means once the watermark has passed it; the
-  newest seconds stay in state until later data arrives;
-* ``update`` writes the winners that a micro-batch changed to a folder of that
-  batch (rewritten if the batch is replayed), and ``read_resampled`` takes the
-  means over the latest winners: the final result over everything read so far.
-
-Progress lives in the checkpoint folder: a restarted query neither loses nor
-repeats windows.
+A second's channel mean is taken over each frame's first reading (smallest ``seq``), so repeats and later re-sends never change
+it.  There are two output modes:
+
+* ``update`` stages the frames of every micro-batch, and ``read_resampled`` takes the means over all of them: the final
+  result over everything read so far, whatever the order of files and sessions.  No reading is too late.
+* ``append`` emits a second's means once, when the event-time watermark has passed it.  Rows older than the latest event time
+  less ``lateness`` (default 2 hours) may be dropped, and the newest seconds stay in state until later data arrives.
+
+Progress lives in the checkpoint folder: a restarted query neither loses nor repeats windows.
 """
 
 from __future__ import annotations
@@ -29,6 +18,7 @@ from pyspark.sql import functions as F
 
 from laptrace.config import CHANNELS, FRAME_KEY
 from laptrace.schemas import TELEMETRY
+from laptrace.streaming.frames import stage_frames, staged_frames, wide_frames
 
 DEFAULT_LATENESS = "2 hours"
 
@@ -61,18 +51,16 @@ def second_means(first: DataFrame, channels: tuple[str, ...] = CHANNELS) -> Data
 def run_resample(spark: SparkSession, source: str, sink: str, checkpoint: str, lateness: str = DEFAULT_LATENESS,
                  files_per_trigger: int | None = None, output_mode: str = "update") -> None:
     """Drain folder ``source`` into ``sink`` through ``checkpoint`` and stop (``availableNow``)."""
-    first = first_readings(read_telemetry_stream(spark, source, files_per_trigger), lateness)
-    writer = (second_means(first) if output_mode == "append" else first).writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    readings = read_telemetry_stream(spark, source, files_per_trigger)
     if output_mode == "append":
-        q = writer.format("parquet").trigger(availableNow=True).start(sink)
+        writer = second_means(first_readings(readings, lateness)).writeStream.outputMode("append").format("parquet").option("path", sink)
     else:
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
-        q = writer.foreachBatch(write_batch).trigger(availableNow=True).start()
-    q.awaitTermination()
+        writer = readings.writeStream.foreachBatch(lambda batch, batch_id: stage_frames(batch, batch_id, sink))
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
 def read_resampled(spark: SparkSession, sink: str) -> DataFrame:
-    """One-second means over all that ``run_resample`` wrote in update mode."""
-    latest = spark.read.parquet(sink).groupBy(*FRAME_KEY, "telemetry_name").agg(F.max_by("value", "batch_id").alias("value"))
-    return second_means(latest)
+    """One-second means and lap range over all frames that ``run_resample`` staged in update mode."""
+    frames = wide_frames(staged_frames(spark, sink)).where(F.coalesce(*CHANNELS).isNotNull())
+    return (frames.groupBy("session_id", "vehicle_id", F.date_trunc("second", "timestamp").alias("window_start"))
+            .agg(F.min("lap").alias("lap_min"), F.max("lap").alias("lap_max"), *(F.avg(c).alias(c) for c in CHANNELS)))
