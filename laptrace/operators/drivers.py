@@ -118,7 +118,8 @@ def personalised_laps(laps: DataFrame, baselines: DataFrame | None = None, drive
 
 
 def performance_band(p: Column) -> Column:
-    """Band of the percent-versus-baseline value."""
+    """Band of the percent-versus-baseline value, rounded so that a lap equal to its baseline is never above it by noise."""
+    p = r9(p)
     return (F.when(p > 10, F.lit("exceptional")).when(p > 0, F.lit("good"))
             .when(p > -10, F.lit("below_baseline")).when(p.isNotNull(), F.lit("significant_decline")))
 

@@ -47,8 +47,8 @@ DRIVER_BASELINES_SQL = _q(BASELINES, "SELECT * FROM baselines")
 PERSONALISED_LAPS_SQL = _q(BASELINES, "SELECT * FROM personal")
 
 PERFORMANCE_BAND_SQL = _q(BASELINES, """SELECT session_id, vehicle_id, vehicle_number, lap, performance_vs_baseline,
-  CASE WHEN performance_vs_baseline > 10 THEN 'exceptional' WHEN performance_vs_baseline > 0 THEN 'good'
-       WHEN performance_vs_baseline > -10 THEN 'below_baseline'
+  CASE WHEN round(performance_vs_baseline, 9) > 10 THEN 'exceptional' WHEN round(performance_vs_baseline, 9) > 0 THEN 'good'
+       WHEN round(performance_vs_baseline, 9) > -10 THEN 'below_baseline'
        WHEN performance_vs_baseline IS NOT NULL THEN 'significant_decline' END AS band
 FROM personal""")
 

@@ -18,6 +18,11 @@ def lap_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_lap_timing(spark, data_dir)
 
 
+def sector_passings(spark: SparkSession, data_dir: str) -> DataFrame:
+    apply_session_conf(spark)
+    return tables.read_table(spark, data_dir, "sector_passings")
+
+
 def has_lap_times(spark: SparkSession, data_dir: str) -> bool:
     """Whether the stored timing table has official lap times at all."""
     return "lap_time" in spark.read.parquet(tables.table_path(data_dir, "lap_timing")).columns

@@ -14,11 +14,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from laptrace import schemas
 from laptrace.operators import boosting, drivers, models, scoring, signals
 from laptrace.plans import driver_jobs, inputs, model_jobs, scoring_jobs
 from laptrace.plans.scoring_jobs import SCORED_COLUMNS
 from laptrace.session import output_root, scratch_path
-from laptrace.sources import manifest, sinks
+from laptrace.sources import manifest, official, sinks
 from laptrace.streaming import live_laps
 from laptrace.streaming import records as record_stream
 from laptrace.streaming import telemetry as telemetry_stream
@@ -37,9 +38,7 @@ def _out(spark: SparkSession, out: str | None) -> str:
 
 def _write_reports(spark: SparkSession, reports: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
     """Write each report beside the stage tables and read it back."""
-    for name, report in reports.items():
-        sinks.write_stage(report, f"{root}/reports/{name}", partition_by=None)
-    return {name: spark.read.parquet(f"{root}/reports/{name}") for name in reports}
+    return {name: sinks.stored(report, f"{root}/reports/{name}", partition_by=None) for name, report in reports.items()}
 
 
 def run_telemetry_job(spark: SparkSession, data_dir: str, out: str | None = None, listed_only: bool = True) -> JobResult:
@@ -59,18 +58,14 @@ def run_telemetry_job(spark: SparkSession, data_dir: str, out: str | None = None
     series = signals.resample_1hz(signals.pivot_channels(readings), frame_counts=True)
     features = signals.signal_features(series)
     paths = {"series": f"{root}/series_1hz", "laps": f"{root}/lap_features"}
-    sinks.write_stage(features, paths["series"], sort_within=("vehicle_id", "timestamp"))
-    written = spark.read.parquet(paths["series"])
-    laps = signals.lap_features(written)
-    sinks.write_stage(laps, paths["laps"])
-    lap_table = spark.read.parquet(paths["laps"])
+    written = sinks.stored(features, paths["series"], sort_within=("vehicle_id", "timestamp"))
+    lap_table = sinks.stored(signals.lap_features(written), paths["laps"])
     reports = {"reduction": signals.reduction_stats(written)}
     if listed_only:
         check = manifest.session_manifest_check(listed, tel, inputs.lap_timing(spark, data_dir),
                                                 inputs.weather(spark, data_dir))
         reports["missing_sessions"] = check.where(F.col("status") == "missing").select("session_id", "track", "race")
-    result = lap_table.select("session_id", *[c for c in lap_table.columns if c != "session_id"])
-    return JobResult(result, paths, _write_reports(spark, reports, root))
+    return JobResult(lap_table, paths, _write_reports(spark, reports, root))
 
 
 def telemetry_to_lap_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,8 +83,7 @@ def run_scoring_job(spark: SparkSession, data_dir: str, out: str | None = None,
     timed = scoring.timed_laps(laps, inputs.lap_timing(spark, data_dir), inputs.weather(spark, data_dir))
     scored = scoring.score_laps(timed, official_times=inputs.has_lap_times(spark, data_dir)).select(*SCORED_COLUMNS)
     path = f"{root}/scored_laps"
-    sinks.write_stage(scored, path)
-    table = spark.read.parquet(path).select(*SCORED_COLUMNS)
+    table = sinks.stored(scored, path)
     reports = {"summary": scoring_jobs.session_summary_of(table),
                "load_levels": scoring_jobs.level_distribution_of(table)}
     return JobResult(table, {"scored": path}, _write_reports(spark, reports, root))
@@ -99,6 +93,15 @@ def integrate_and_score_laps_job(spark: SparkSession, data_dir: str) -> DataFram
     return run_scoring_job(spark, data_dir).result
 
 
+def run_official_files_job(spark: SparkSession, timing: str, weather: str, out: str | None = None) -> JobResult:
+    """Folders of official timing and weather files to typed tables, and the union of both by column name."""
+    root = _out(spark, out)
+    tables = {feed: sinks.stored(official.read_official_files(spark, folder, schema), f"{root}/{name}", partition_by=None)
+              for feed, folder, name, schema in (("timing", timing, "lap_timing", schemas.LAP_TIMING), ("weather", weather, "weather", schemas.WEATHER))}
+    timing_rows, weather_rows = (table.select(F.lit(feed).alias("feed"), "*") for feed, table in tables.items())
+    return JobResult(timing_rows.unionByName(weather_rows, allowMissingColumns=True), {"timing": f"{root}/lap_timing", "weather": f"{root}/weather"})
+
+
 def run_baselines_job(spark: SparkSession, data_dir: str, out: str | None = None, saved: str | None = None) -> JobResult:
     """Predicted laps to written baselines (JSON per session) and personalised laps."""
     root = _out(spark, out)
@@ -110,8 +113,7 @@ def run_baselines_job(spark: SparkSession, data_dir: str, out: str | None = None
     paths = {"baselines_json": f"{root}/driver_baselines_json", "personalised": f"{root}/personalised_laps"}
     sinks.write_baselines(baselines, paths["baselines_json"])
     personal = drivers.personalised_laps(predicted, baselines)
-    sinks.write_stage(personal, paths["personalised"])
-    table = spark.read.parquet(paths["personalised"])
+    table = sinks.stored(personal, paths["personalised"])
     reports = {"personal_levels": scoring_jobs.level_distribution_of(table, "personalized_alert_level")}
     return JobResult(table, paths, _write_reports(spark, reports, root))
 
@@ -151,10 +153,9 @@ def stream_score_lap_requests(spark: SparkSession, data_dir: str, saved: str | N
 def stream_monitor_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personalised laps read as a stream and joined to the static baselines."""
     res = run_baselines_job(spark, data_dir)
-    schema = spark.read.parquet(res.paths["personalised"]).schema
     baselines = sinks.read_baselines(spark, res.paths["baselines_json"], drivers_baseline_schema(spark))
     root = scratch_path(spark, "stream-monitor")
-    record_stream.run_monitor_stream(spark, res.paths["personalised"], schema, baselines, f"{root}/sink",
+    record_stream.run_monitor_stream(spark, res.paths["personalised"], res.result.schema, baselines, f"{root}/sink",
                                      f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/sink").select(*record_stream.MONITOR_COLUMNS)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from laptrace.config import DEFAULT_GRID, ModelGrid
 from laptrace.functions import rules
-from laptrace.operators import boosting, isolation, laps as lapviews, modeling, models, records, scoring, treeshap, tuning
+from laptrace.operators import boosting, isolation, laps as lapviews, modeling, models, records, scoring, treeshap, tuning, validation
 from laptrace.plans import inputs, scoring_jobs
 from laptrace.plans.scoring_jobs import SCORED_COLUMNS
 from laptrace.session import output_root
@@ -171,6 +171,11 @@ def grid_search_refit(spark: SparkSession, data_dir: str, out: str | None = None
                                        "cv_metric double, train_rows long, test_rows long, test_metric double, test_rmse double")
 
 
+def cross_session_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both boosted models tested on whole sessions held out of their training."""
+    return validation.cross_session_validation(scoring_jobs.scored(spark, data_dir))
+
+
 def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the isolation forest on the good laps; returns its node table."""
     laps = boosting.stable(scoring_jobs.scored(spark, data_dir))

@@ -29,6 +29,16 @@ LAP_TIMING = T.StructType([
     T.StructField("lap_time", T.StringType()),
 ])
 
+SECTOR_PASSINGS = T.StructType([
+    T.StructField("passing_id", T.LongType()),
+    T.StructField("session_id", T.StringType()),
+    T.StructField("number", T.IntegerType()),
+    T.StructField("lap_number", T.IntegerType()),
+    T.StructField("sector", T.IntegerType()),
+    T.StructField("entered_at", T.TimestampType()),
+    T.StructField("left_at", T.TimestampType()),
+])
+
 WEATHER = T.StructType([
     T.StructField("session_id", T.StringType()),
     T.StructField("time_utc_seconds", T.LongType()),
@@ -63,6 +73,7 @@ LAP_REQUESTS = T.StructType([
 TABLES: dict[str, T.StructType] = {
     "telemetry": TELEMETRY,
     "lap_timing": LAP_TIMING,
+    "sector_passings": SECTOR_PASSINGS,
     "weather": WEATHER,
     "race_sessions": RACE_SESSIONS,
     "lap_requests": LAP_REQUESTS,

@@ -1,13 +1,11 @@
 """Readers of the input tables, with declared schemas.
 
-Tables live as ``<name>.parquet`` under one data folder.  The same readers
-serve CSV exports of the raw feeds (``fmt="csv"``).
+Tables live as ``<name>.parquet`` under one data folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from laptrace import schemas
 
@@ -43,15 +41,3 @@ def read_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_lap_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "lap_requests")
-
-
-def read_csv_feed(spark: SparkSession, paths: list[str] | str, schema, sep: str = ",") -> DataFrame:
-    """Raw CSV feed with a header, typed by ``schema``; header names are trimmed.
-
-    Timing and weather exports use ``;`` and may pad their header names, so the
-    header is matched by position after trimming rather than by name.
-    """
-    df = (spark.read.option("header", True).option("sep", sep)
-          .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
-          .option("mode", "PERMISSIVE").schema(schema).csv(paths))
-    return df.toDF(*[c.strip() for c in df.columns])

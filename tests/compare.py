@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLE_NAMES = ("telemetry", "lap_timing", "weather", "race_sessions", "lap_requests")
+TABLE_NAMES = ("telemetry", "lap_timing", "sector_passings", "weather", "race_sessions", "lap_requests")
 
 
 def data_root() -> str:
