@@ -233,7 +233,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     pairs = written(spark, candidate_pairs(classes), "candidate-pairs")
     # Only the texts of documents in a pair are moved.
     ends = written(spark, pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "pair-ends")
-    sets = written(spark, _sets(only_listed(spark, docs.select("doc_id", "text"), ends)), "shingle-sets")
+    sets = written(spark, _sets(only_listed(docs.select("doc_id", "text"), ends)), "shingle-sets")
     links = written(spark, confirmed_links(pairs, sets), "confirmed-links")
     groups = connected_components(spark, links.union(remaining_links(spark, pairs, links, sets)))
     members = signed.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first_id"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from laptrace.session import scratch_path
@@ -19,37 +17,30 @@ def written(spark: SparkSession, frame: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
-def may_be_listed(spark: SparkSession, ids: DataFrame) -> Column:
-    """A condition on ``doc_id`` that holds for every listed id and for few others.
+def _by_list(docs: DataFrame, ids: DataFrame, listed: bool) -> DataFrame:
+    """The documents whose ``doc_id`` may be in the list (every listed one and few others), or those that are surely not.
 
-    It tests a bitmap of ``FILTER_BITS`` hashed ids, whose size does not grow with the list.  Rows that it rules out need no
+    It looks ids up in a bitmap of ``FILTER_BITS`` hashed ids, whose size does not grow with the list.  Rows that it rules out need no
     join with the list, so their texts stay where they are.
     """
+    own_bits, own_bucket = (f"{kind}_beside_{'_'.join(docs.columns)}" for kind in ("bits", "bucket"))  # names that no column has
     bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)) + 1
-    bits = ids.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
-    packed = np.zeros(FILTER_BITS // 8, np.uint8)
-    for row in bits:
-        packed[(row["bucket"] - 1) * len(row["bits"]):][:len(row["bits"])] = np.frombuffer(row["bits"], np.uint8)
-    shared = spark.sparkContext.broadcast(packed)
+    bits = ids.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias(own_bucket)).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias(own_bits))
+    at = F.bitmap_bit_position(bit).cast("int")
+    byte = F.conv(F.hex(F.substring(own_bits, F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.coalesce(F.getbit(byte, at % 8) == 1, F.lit(False))
+    return docs.join(F.broadcast(bits), F.bitmap_bucket_number(bit) == F.col(own_bucket), "left").where(found == listed).select(*docs.columns)
 
-    @F.arrow_udf("boolean")
-    def listed(at: pa.Array) -> pa.Array:
-        at = at.to_numpy(zero_copy_only=False) - 1
-        return pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
 
-    return listed(bit)
-
-
-def only_listed(spark: SparkSession, docs: DataFrame, ids: DataFrame) -> DataFrame:
+def only_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in the list."""
-    return docs.where(may_be_listed(spark, ids)).join(ids, "doc_id", "left_semi")
+    return _by_list(docs, ids, True).join(ids, "doc_id", "left_semi")
 
 
-def without_listed(spark: SparkSession, docs: DataFrame, ids: DataFrame) -> DataFrame:
+def without_listed(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is not in the list."""
-    listed = may_be_listed(spark, ids)
-    return docs.where(~listed).union(docs.where(listed).join(ids, "doc_id", "left_anti").select(*docs.columns))
+    return _by_list(docs, ids, False).union(_by_list(docs, ids, True).join(ids, "doc_id", "left_anti").select(*docs.columns))
 
 
 def largest(frame: DataFrame, value: Column, most: int) -> DataFrame:

@@ -10,6 +10,7 @@ import pytest
 from laptrace.llm.conversation_trie import conversation_trie, ordered_turns
 from laptrace.llm.repeated_lines import drop_repeated_lines
 from laptrace.llm.source_divergence import source_divergence
+from laptrace.llm.tables import only_listed, without_listed
 
 LINES = ["All rights reserved.", "  ALL rights reserved.\t", "all rights reservéd.", "ALL RIGHTS RESERVÉD.", "short", "", "\r", "exactly 10", "exactly 9",
          "İstanbul is a city", "ten spaces          ", "x" * 30_000]
@@ -125,3 +126,12 @@ def test_small_conversation_tables(spark):
     turns = ordered_turns(spark.createDataFrame([(5, 1, "user", "one"), (None, 1, "user", "two")], "conv_id long, turn long, role string, text string"))
     assert sorted(row[:7] for row in conversation_trie(spark, turns).collect()) == [(5, 0, None, 1, 1, 1, 0), (5, 1, 5, 1, 0, 1, 0)]
     assert conversation_trie(spark, turns.limit(0)).count() == 0
+
+
+def test_lists_split_a_table(spark):
+    docs = spark.range(-50, 5000).selectExpr("nullif(id, 7) as doc_id", "'t' as _bits").repartition(4)
+    ids = spark.createDataFrame([(-3,), (0,), (4999,), (10**12,), (64,), (64,)], "doc_id long")
+    assert sorted(r[0] for r in only_listed(docs, ids).collect()) == [-3, 0, 64, 4999]
+    rest = [r[0] for r in without_listed(docs, ids).collect()]
+    assert len(rest) == 5046 and not {-3, 0, 64, 4999} & set(rest) and None in rest
+    assert only_listed(docs, ids.limit(0)).count() == 0 and without_listed(docs, ids.limit(0)).count() == 5050
