@@ -20,13 +20,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop documents without any letter, which belong to no language."""
     found = identify_languages(docs, fit_language_model(docs.where(fold(3) != 1)))
     gone = found.where(F.col("lang_pred") == UNKNOWN).select("doc_id")
-    return without_listed(spark, docs, written(spark, gone, "no-language"))
+    return without_listed(docs, written(spark, gone, "no-language"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of every near-duplicate group, keep the document with the least id."""
     gone = near_duplicates(spark, docs).where("not kept").select("doc_id")
-    return without_listed(spark, docs, written(spark, gone, "near-copies"))
+    return without_listed(docs, written(spark, gone, "near-copies"))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
