@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from laptrace.llm.words import map_texts
+from laptrace.llm.words import map_texts, release_memory
 
 Span = tuple[str, int, int]
 
@@ -177,7 +177,8 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
-        return pa.array([None if t is None else redact(t) for t in texts.to_pylist()], pa.string())
+        release_memory()
+        return pa.array((None if t is None else redact(t) for t in map(pa.Scalar.as_py, texts)), pa.string())
 
     docs = docs.withColumn("text", redacted("text"))
     return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs

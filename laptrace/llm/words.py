@@ -54,6 +54,11 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int],
             yield ids, texts
 
 
+def release_memory() -> None:
+    """Give what Arrow has freed back to the machine; Python workers live on after a task and would keep it."""
+    pa.default_memory_pool().release_unused()
+
+
 def map_texts(docs: DataFrame, work: Callable[[Iterator], Iterator[dict]], schema: str) -> DataFrame:
     """Run ``work`` on the slices of each partition's ``doc_id`` and ``text``; it yields columns by name, as in ``schema``."""
     fields = [field.split(" ") for field in schema.split(", ")]
@@ -62,6 +67,7 @@ def map_texts(docs: DataFrame, work: Callable[[Iterator], Iterator[dict]], schem
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in work(text_slices(batches)):
             yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in arrow], schema=arrow)
+        release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 
