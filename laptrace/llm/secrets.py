@@ -178,7 +178,7 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
         release_memory()
-        return pa.array((None if t is None else redact(t) for t in map(pa.Scalar.as_py, texts)), pa.string())
+        return pa.array((None if t is None else redact(t) for t in (text.as_py() for text in texts)), pa.string())
 
     docs = docs.withColumn("text", redacted("text"))
     return docs.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs
