@@ -24,6 +24,9 @@ from laptrace.streaming import live_laps
 from laptrace.streaming import records as record_stream
 from laptrace.streaming import telemetry as telemetry_stream
 
+UNTIMED_COLUMNS = ("session_id", "vehicle_id", "vehicle_number", "lap", "AIR_TEMP", "TRACK_TEMP", "CLI_raw", "CLI_normalized",
+                   "FocusScore_smooth", "load_level", "alert_level", "FocusScore_next", "focus_drop_next", "mistake_event")
+
 
 @dataclass
 class JobResult:
@@ -93,6 +96,20 @@ def integrate_and_score_laps_job(spark: SparkSession, data_dir: str) -> DataFram
     return run_scoring_job(spark, data_dir).result
 
 
+def run_untimed_scoring_job(spark: SparkSession, data_dir: str, out: str | None = None) -> JobResult:
+    """Telemetry and weather alone to the written scored-lap table, for races without official lap times."""
+    root = _out(spark, out)
+    laps = run_telemetry_job(spark, data_dir, root, listed_only=False).result
+    untimed = scoring.untimed_laps(laps, inputs.telemetry(spark, data_dir), inputs.weather(spark, data_dir))
+    path = f"{root}/scored_laps"
+    return JobResult(sinks.stored(scoring.score_laps(untimed), path), {"scored": path})
+
+
+def score_untimed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole scoring job without lap times; returns what it wrote."""
+    return run_untimed_scoring_job(spark, data_dir).result.select(*UNTIMED_COLUMNS)
+
+
 def run_official_files_job(spark: SparkSession, timing: str, weather: str, out: str | None = None) -> JobResult:
     """Folders of official timing and weather files to typed tables, and the union of both by column name."""
     root = _out(spark, out)
