@@ -9,9 +9,10 @@ as DataFrames in the result's ``reports``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laptrace import schemas
@@ -19,7 +20,7 @@ from laptrace.operators import boosting, drivers, models, scoring, signals
 from laptrace.plans import driver_jobs, inputs, model_jobs, scoring_jobs
 from laptrace.plans.scoring_jobs import SCORED_COLUMNS
 from laptrace.session import output_root, scratch_path
-from laptrace.sources import manifest, official, sinks
+from laptrace.sources import manifest, official, sinks, telemetry_files
 from laptrace.streaming import live_laps
 from laptrace.streaming import records as record_stream
 from laptrace.streaming import telemetry as telemetry_stream
@@ -119,6 +120,13 @@ def run_official_files_job(spark: SparkSession, timing: str, weather: str, out:
     return JobResult(timing_rows.unionByName(weather_rows, allowMissingColumns=True), {"timing": f"{root}/lap_timing", "weather": f"{root}/weather"})
 
 
+def run_telemetry_files_job(spark: SparkSession, folder: str, out: str | None = None, session_of: Callable[[Column], Column] = lambda name: name) -> JobResult:
+    """Raw telemetry files, one per session, to one typed table that keeps the order of arrival."""
+    inputs.apply_session_conf(spark)
+    path = f"{_out(spark, out)}/telemetry"
+    return JobResult(sinks.stored(telemetry_files.read_telemetry_files(spark, folder, session_of), path, partition_by=None), {"telemetry": path})
+
+
 def run_baselines_job(spark: SparkSession, data_dir: str, out: str | None = None, saved: str | None = None) -> JobResult:
     """Predicted laps to written baselines (JSON per session) and personalised laps."""
     root = _out(spark, out)
