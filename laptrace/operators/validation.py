@@ -7,6 +7,7 @@ from multiprocessing.pool import ThreadPool
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Window, functions as F
 
+from laptrace.functions import scores
 from laptrace.operators import boosting, modeling
 
 RESULT = ("model", "session_id", "fold", "laps", "metric")
@@ -66,3 +67,45 @@ def cross_session_validation(laps: DataFrame, folds: int = 3) -> DataFrame:
     for found in rest:
         first = first.union(found)
     return first
+
+
+def in_order_of_time(laps: DataFrame, telemetry: DataFrame, blocks: int) -> DataFrame:
+    """The laps with their session's block: consecutive sessions by their first reading, in at most ``blocks`` groups of about equal size."""
+    began = telemetry.groupBy("session_id").agg(F.min("timestamp").alias("began"))
+    order = Window.orderBy("began", "session_id")  # one row per session
+    dealt = laps.select("session_id").distinct().join(began, "session_id", "left").select("session_id", F.ntile(blocks).over(order).alias("block"))
+    return laps.join(dealt, "session_id")
+
+
+def backtest_drop_forecast(laps: DataFrame, telemetry: DataFrame, blocks: int = 4) -> DataFrame:
+    """One row per block of sessions after the first, whose focus drops are predicted by a classifier fitted on all earlier blocks.
+
+    ``auc_today`` uses the lap features as they are; smoothed focus takes in the next lap, and scaling sees the whole session.
+    ``auc_live`` puts the lap's own scores on the fixed scale in their place, which are known when the lap ends.  Both are null where
+    the earlier laps hold a single class, and 0.0 where the block does.
+    """
+    rows = boosting.stable(modeling.with_label(in_order_of_time(laps, telemetry, blocks)))
+    own = scores.fixed_scale_columns()
+    live = rows.withColumns({"CLI_raw": own[5], "FocusScore_smooth": own[7]})
+
+    def auc(job: tuple[int, DataFrame]) -> float | None:
+        block, table = job
+        split = table.where(F.col("block") <= block).withColumn("split", F.when(F.col("block") < block, "train").otherwise("test"))
+        train = boosting.stable(boosting.classifier_input(split, modeling.class_weights(split)))
+        if train.select("label").distinct().count() < 2:
+            return None
+        scored = boosting.drop_probability(boosting.fit_drop_classifier(train), split.where("split = 'test'"))
+        return boosting.roc_auc(scored).first()["auc"]
+
+    spark = laps.sparkSession
+    tested = [r["block"] for r in rows.where("block > 1").select("block").distinct().orderBy("block").collect()]
+    if not tested:
+        found = []
+    else:
+        with ThreadPool(2 * len(tested)) as pool:
+            found = pool.map(inheritable_thread_target(spark)(auc), [(block, table) for block in tested for table in (live, rows)])
+    aucs = spark.createDataFrame(list(zip(tested, found[::2], found[1::2])), "block int, auc_live double, auc_today double")
+    sizes = rows.groupBy("block").agg(F.count_distinct("session_id").alias("sessions"), F.count("*").alias("laps"), F.count_if(F.col("label") == 1).alias("drops"))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # one row per block
+    return sizes.withColumn("train_laps", F.sum("laps").over(earlier)).join(aucs, "block").select(
+        "block", "sessions", "train_laps", "laps", "drops", "auc_live", "auc_today")

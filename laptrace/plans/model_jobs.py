@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from laptrace.config import DEFAULT_GRID, ModelGrid
 from laptrace.functions import rules
-from laptrace.operators import boosting, isolation, laps as lapviews, modeling, models, records, scoring, treeshap, tuning, validation
+from laptrace.operators import boosting, isolation, laps as lapviews, modeling, models, personal, records, scoring, treeshap, tuning, validation
 from laptrace.plans import inputs, scoring_jobs
 from laptrace.plans.scoring_jobs import SCORED_COLUMNS
 from laptrace.session import output_root
@@ -176,6 +176,17 @@ def cross_session_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.cross_session_validation(scoring_jobs.scored(spark, data_dir))
 
 
+def backtest_drop_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Focus drops of later sessions predicted from earlier ones, with live and with whole-session features."""
+    return validation.backtest_drop_forecast(scoring_jobs.scored(spark, data_dir), inputs.telemetry(spark, data_dir))
+
+
+def personal_focus_models(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The next-focus model adapted to every driver; the drivers' corrections are written."""
+    return personal.personal_focus_models(scoring_jobs.scored(spark, data_dir), inputs.sessions(spark, data_dir),
+                                          f"{out or output_root(spark)}/personal_focus_models")
+
+
 def fit_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the isolation forest on the good laps; returns its node table."""
     laps = boosting.stable(scoring_jobs.scored(spark, data_dir))
