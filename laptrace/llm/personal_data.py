@@ -11,9 +11,11 @@ from __future__ import annotations
 import random
 import re
 import string
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -255,8 +257,10 @@ def join_spans(spans: list[Span]) -> str:
 
 def find_personal_data(text: str, weights: dict[str, np.ndarray]) -> tuple[list[Span], list[Span]]:
     """Pattern spans, and spans of the field that touch none of them; in code points."""
-    base = pattern_spans(text)
-    return base, [s for s in field_spans(text, weights) if not any(b[1] < s[2] and s[1] < b[2] for b in base)]
+    base = sorted(pattern_spans(text), key=lambda s: s[1])
+    # Of the pattern spans that start before a span's end, only the one that reaches furthest can touch it.
+    starts, reach = [b[1] for b in base], [0, *accumulate((b[2] for b in base), max)]
+    return base, [s for s in field_spans(text, weights) if reach[bisect_left(starts, s[2])] <= s[1]]
 
 
 def scan_personal_data(docs: DataFrame) -> DataFrame:

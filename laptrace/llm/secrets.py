@@ -8,7 +8,9 @@ written even if it reaches the sensitive name through other constants or is put
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -135,8 +137,9 @@ def literal_spans(text: str) -> list[Span]:
 def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     """Pattern spans, and literal spans that reach beyond them; both in code points, in order."""
     base = sorted(pattern_spans(text), key=lambda s: (s[1], KINDS.index(s[0])))
-    more = [s for s in literal_spans(text) if not any(b[1] <= s[1] and s[2] <= b[2] for b in base)]
-    return base, more
+    # Of the pattern spans that start no later than a literal, only the one that reaches furthest can hold it.
+    starts, reach = [b[1] for b in base], [0, *accumulate((b[2] for b in base), max)]
+    return base, [s for s in literal_spans(text) if reach[bisect_right(starts, s[1])] < s[2]]
 
 
 KINDS = ("assign", "access", "hex", "literal")

@@ -1,5 +1,7 @@
 """Vector operators against brute force, and archives against their own round trip."""
 
+import gzip
+
 import numpy as np
 
 from laptrace.llm import archives, vector_duplicates, vector_search
@@ -39,20 +41,24 @@ def test_nearest_vectors(spark):
 
 
 def test_archives_round_trip(spark, tmp_path):
-    """Made-up pages in an archive of each version; equal payloads, an empty one and line breaks inside."""
+    """Made-up pages in an archive of each version, as crawlers wrote them; equal payloads, an empty one, line breaks inside, and a name look-up."""
     pages = [b"<p>a\r\n\r\nb</p>", b"same", b"", b"same", "é\n".encode()]
-    versions = {1: b"%s 10.0.0.1 20240102030405 text/html %d\n", 2: b"%s 10.0.0.1 20240102030405 text/html 200 - - 0 x.arc %d\n"}
+    versions = {1: b"%s 10.0.0.1 2024010203040%d text/html %d\n", 2: b"%s 10.0.0.1 2024010203041%d text/html 200 - - 0 x.arc %d\n"}
     (tmp_path / "arc").mkdir()
     for version, form in versions.items():
         about = b"%d 0 test\nfields\n" % version
         data = b"filedesc://x.arc 0.0.0.0 20240101000000 text/plain %d\n" % len(about) + about
         for n, page in enumerate(pages):
-            block = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\nX-Record-Number: %d\r\n\r\n" % (len(page), 10 * version + n) + page
-            data += b"\n" + form % (b"http://a b/", len(block)) + block
-        (tmp_path / "arc" / f"{version}.arc").write_bytes(data + b"\n")
+            block = (b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n" if n else b"HTTP/1.0 200 OK\nServer: x\n\n") + page
+            data += b"\n" + form % (b"http://a b/%d/%d" % (version, n), n, len(block)) + block
+        data += b"\n" + (form % (b"dns:a", 9, 4)).replace(b"text/html", b"text/dns") + b"same\n"
+        (tmp_path / "arc" / f"{version}.arc").write_bytes(gzip.compress(data[:90]) + gzip.compress(data[90:]) if version == 2 else data)
     archives.convert_archives(spark, f"{tmp_path}/arc", f"{tmp_path}/warc")
-    found = {r["number"]: r for r in archives.read_warc(spark, f"{tmp_path}/warc").collect()}
-    assert len(found) == 10 and found[23]["record_type"] == "response" and found[23]["payload"] == b"same"
-    assert {n: found[n]["refers_to"] for n in (10, 11, 12, 13, 14, 21)} == {10: 20, 11: 23, 12: 22, 13: 23, 14: 24, 21: 23}
-    assert all(found[10 * v + n]["payload_digest"] == archives.payload_digest(p) and found[10 * v + n]["payload_bytes"] == len(p)
+    rows = archives.read_warc(spark, f"{tmp_path}/warc").collect()
+    found = {r["url"].removeprefix("http://a b/"): r for r in rows if r["record_type"] != "resource"}
+    assert len({r["id"] for r in rows}) == 12 and [r["payload"] for r in rows if r["record_type"] == "resource"] == [b"same"] * 2
+    last = {"1/0": "2/0", "1/1": "2/3", "1/2": "2/2", "1/3": "2/3", "1/4": "2/4", "2/1": "2/3"}
+    assert {url: found[url]["refers_to"] for url in found if found[url]["refers_to"]} == {url: found[to]["id"] for url, to in last.items()}
+    assert found["2/3"]["payload"] == b"same" and found["2/3"]["date"] == "2024-01-02T03:04:13Z"
+    assert all(found[f"{v}/{n}"]["payload_digest"] == archives.payload_digest(p) and found[f"{v}/{n}"]["payload_bytes"] == len(p)
                for v in versions for n, p in enumerate(pages))
