@@ -94,9 +94,13 @@ HEAD_COLUMNS = ("session_id", "seq", "timestamp", "vehicle_id", "vehicle_number"
 def head_sample(telemetry: DataFrame, n: int = 20) -> DataFrame:
     """The first ``n`` readings of each session in arrival order.
 
-    The row-number filter is planned as a map-side group limit, so each task
-    ships at most ``n`` rows per session to the final ranking.
+    Each task sorts its readings to rank them.  So the places of the first ``n`` are found from the two key columns alone, and whole
+    readings are ranked only up to there.
     """
     w = Window.partitionBy("session_id").orderBy("seq")
-    return (telemetry.select(*HEAD_COLUMNS, F.row_number().over(w).alias("rn")).where(F.col("rn") <= n)
+    rank = F.row_number().over(w)
+    keys = telemetry.select("session_id", "seq", rank.alias("rn")).where(F.col("rn") <= n)
+    last = keys.groupBy(F.col("session_id").alias("_session")).agg(F.max("seq").alias("_last"))
+    early = telemetry.join(F.broadcast(last), F.col("session_id").eqNullSafe(F.col("_session"))).where("seq IS NULL OR seq <= _last")
+    return (early.select(*HEAD_COLUMNS, rank.alias("rn")).where(F.col("rn") <= n)
             .select("session_id", F.col("rn").cast("int").alias("rn"), *HEAD_COLUMNS[1:]))

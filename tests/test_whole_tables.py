@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from laptrace import schemas
 from laptrace.plans import jobs
+from laptrace.sources.manifest import head_sample
 from laptrace.sources.records import parse_lap_records
 from laptrace.streaming import telemetry as stream
 
@@ -49,3 +51,12 @@ def test_lap_number_out_of_range_is_an_error_of_its_record(spark):
     first, second = parse_lap_records(rows).orderBy("request_id").collect()
     assert first["lap"] is None and "lap" in first["errors"]
     assert second["lap"] == 7 and "lap" not in second["errors"]
+
+
+def test_first_readings_with_missing_and_repeated_places(spark):
+    """Only the first readings of a session are ranked whole; missing places come first, and a missing session is one too."""
+    places = [("a", None), ("a", 3), ("a", 3), ("a", 9), ("a", 1), (None, 5), (None, 4), ("b", None), ("b", None), ("b", None), ("b", None)]
+    rows = [{"session_id": session, "seq": seq} for session, seq in places]
+    found = head_sample(spark.createDataFrame(rows, schemas.TELEMETRY), n=3)
+    assert sorted(((r["session_id"] or "", r["rn"], r["seq"]) for r in found.collect()), key=str) == sorted(
+        [("a", 1, None), ("a", 2, 1), ("a", 3, 3), ("", 1, 4), ("", 2, 5), ("b", 1, None), ("b", 2, None), ("b", 3, None)], key=str)
