@@ -55,6 +55,11 @@ def test_every_setting_is_kept_and_one_is_best(spark, train):
     assert tuning.grid_results(train.limit(0), "classifier", GRID).where("mean_metric = 0").count() == 16
 
 
+def test_every_fit_has_a_task_of_its_own(spark):
+    fits = tuning.fits_of(spark, ModelGrid())
+    assert [len(part) for part in fits.rdd.glom().collect()] == [1] * 108
+
+
 def test_area_under_curve():
     rng = np.random.default_rng(3)
     label, score = rng.integers(0, 2, 80), rng.integers(0, 9, 80) / 8
