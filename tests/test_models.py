@@ -4,6 +4,7 @@ import itertools
 from math import factorial
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -173,3 +174,19 @@ def test_views_of_stand_in_predictions(spark):
     assert [r["feature"] for r in treeshap.top_attributions(explained, ("id",), 2).orderBy("rank").collect()] == ["b", "c"]
     ways = {r["feature"]: r["direction"] for r in treeshap.attribution_directions(explained, ("id",)).collect()}
     assert ways == {"b": "decreases_risk", "c": "increases_risk"}
+
+
+def test_leaf_paths_are_worked_out_once_per_node(monkeypatch):
+    """However many laps a forest scores, the path below a leaf is computed for its nodes only."""
+    grown = isolation._grow(42, 4)(pd.DataFrame({"tree_id": 0, "x": [[float(n), float(n % 7)] for n in range(40)]}))
+    calls, path = [], isolation.average_path
+    monkeypatch.setattr(isolation, "average_path", lambda n: calls.append(n) or path(n))
+    x = np.array([[n / 50, n % 7] for n in range(2000)], float)
+    found = isolation.path_lengths(isolation._tables(isolation.Forest(grown, 1, 40, 42)), x)
+    assert len(calls) <= len(grown)
+    nodes = grown.set_index("node")
+    for row, length in list(zip(x, found))[::97]:
+        node = nodes.loc[0]
+        while node["feature"] >= 0:
+            node = nodes.loc[node["left"] if row[int(node["feature"])] < node["threshold"] else node["right"]]
+        assert length == node["depth"] + path(node["size"])
