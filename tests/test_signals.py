@@ -86,6 +86,14 @@ def test_steering_entropy_without_binned_angles_is_zero(spark):
     assert out[4] == 0.0
 
 
+def test_steering_angles_are_binned_once_per_second(spark):
+    """Entropy compares stored bins; it doesn't bin a window's angles again for every comparison."""
+    series = series_of(spark, [0, 5, 10, 165, 170], channel="Steering_Angle")
+    for frame in (signals.signal_features(series), signals.steering_entropy(series)):
+        plan = frame._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("FLOOR(") == 1
+
+
 def test_micro_variability_is_zero_at_width_one(spark):
     s = series_of(spark, [1, 9, 3, 7], channel="ath")
     out = signals.signal_features(s).collect()
