@@ -127,6 +127,22 @@ def test_grid_search_keeps_every_setting_and_matches_a_hand_run(spark):
     assert rows_out[0][7] == pytest.approx(np.std(aucs, ddof=1)) or rows_out[0][7] == pytest.approx(np.std(aucs))
 
 
+def test_folds_of_a_setting_are_fitted_side_by_side(spark, monkeypatch):
+    """Each fold's metric waits for the other two, so folds fitted one after the other would never get past the first."""
+    from threading import Barrier
+    from types import SimpleNamespace
+
+    from laptrace.config import ModelGrid
+
+    rows = [([float(i)], float(i), i % 3) for i in range(30)]
+    train = spark.createDataFrame(rows, "f array<double>, label double, fold int").select(array_to_vector("f").alias("features"), "label", "fold").cache()
+    all_fitted = Barrier(3, timeout=60)
+    monkeypatch.setattr(boosting, "_evaluator", lambda kind: SimpleNamespace(evaluate=lambda scored: all_fitted.wait() * 0.0 + 0.5))
+    grid = ModelGrid(trees=(1,), depth=(1,), rate=(0.1,), row_sample=(1.0,), col_sample=(1.0,))
+    found, model = boosting.grid_search(train, "regressor", grid, parallelism=3, refit=False)
+    assert [r[6:] for r in found] == [(0.5, 0.0, True)] and model is None
+
+
 @pytest.mark.parametrize("share", [0.0, 0.05, 0.37, 0.5, 1.0])
 def test_exact_quantile_interpolates_like_a_sorted_list(spark, share):
     values = [0.5] * 40 + [float(v) for v in np.random.default_rng(2).normal(size=61)]
