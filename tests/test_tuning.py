@@ -60,6 +60,16 @@ def test_every_fit_has_a_task_of_its_own(spark):
     assert [len(part) for part in fits.rdd.glom().collect()] == [1] * 108
 
 
+def test_below_the_root_only_half_of_the_laps_are_summed(monkeypatch):
+    rng = np.random.default_rng(7)
+    bins, target = np.asfortranarray(rng.integers(0, 32, (3000, 27)).astype(np.uint8)), rng.normal(size=3000)
+    summed, bincount = [], np.bincount
+    monkeypatch.setattr(np, "bincount", lambda at, *rest, **named: summed.append(len(at)) or bincount(at, *rest, **named))
+    tuning._tree(bins, target, np.ones(3000), 4, 27, rng)
+    root = 2 * 27 * 3000
+    assert root < sum(summed) < 2.75 * root  # four levels in full would be 4
+
+
 def test_area_under_curve():
     rng = np.random.default_rng(3)
     label, score = rng.integers(0, 2, 80), rng.integers(0, 9, 80) / 8
