op7_vector_search: queries share the reading of their candidates

Symptom: op7_vector_search spent most of its CPU time in Python, copying vectors rather than comparing them.
Evidence: The trees name about four fifths of a shard as candidates of each query, and these rows were copied for every query. Embeddings also became lists of Python numbers before they were checked.
Fix: The candidates of 32 queries are read once and scored in one matrix product; each query still ranks only its own. Embeddings are checked as arrays.
Effect: at 0.6 GB of input CPU 192 -> 130 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 8610 -> 1910 s, shuffle 6.50 -> 6.50 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 116 -> 22 s, peak JVM execution memory of a task 227 -> 227 MB; with hot keys, at 0.6 GB of input CPU 165 -> 127 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -28,11 +28,11 @@ STEP = 1.0
 BLOCK = 1500  # members of a bucket that one task compares with as many others
 
 
-def usable_vector(values: list | None) -> np.ndarray | None:
+def usable_vector(values: list | np.ndarray | None) -> np.ndarray | None:
     """The vector in double precision, or None if it is null, empty, zero or has null or non-finite components."""
-    if not values or None in values:
+    if values is None or not len(values):
         return None
-    vector = np.array(values, np.float64)
+    vector = np.array(values, np.float64)  # null components become NaN
     return vector if np.isfinite(vector).all() and vector.any() else None
 
 

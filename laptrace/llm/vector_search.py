@@ -23,6 +23,7 @@ TREES = 12
 BITS = 24
 CANDIDATE_SHARE = 1.0  # of a shard, counted over all trees with repeats; at least ``LEAST_CANDIDATES``
 LEAST_CANDIDATES = 2_000
+QUERIES_TOGETHER = 32  # queries whose candidates are scored in one product
 
 
 class HashForest:
@@ -56,18 +57,23 @@ class HashForest:
             if not len(open_queries):
                 break
         found = []
-        for n, query in enumerate(queries):
-            near = np.zeros(len(self.ids), bool)
+        for first in range(0, len(queries), QUERIES_TOGETHER):
+            block = slice(first, first + QUERIES_TOGETHER)
+            near = np.zeros((len(queries[block]), len(self.ids)), bool)
             for tree in range(TREES):
-                near[self.order[tree, low[tree, n]:high[tree, n]]] = True
-            at = np.flatnonzero(near & (self.ids != own[n]))
-            rough = self.vectors[at] @ query
-            if len(at) > count:  # rounding may reorder near ties, so these are kept for the exact sums
-                least = np.partition(rough, len(at) - count)[len(at) - count]
-                at = at[rough >= least - 1e-9 * max(1.0, abs(least))]
-            exact = (self.vectors[at] * query).sum(axis=1)
-            best = np.lexsort([self.ids[at], -exact])[:count]
-            found.append((self.ids[at[best]], exact[best]))
+                for row, (start, end) in enumerate(zip(low[tree, block], high[tree, block])):
+                    near[row, self.order[tree, start:end]] = True
+            near &= self.ids != own[block, None]
+            some = np.flatnonzero(near.any(axis=0))  # candidates of any of these queries, read once for all of them
+            products = queries[block] @ self.vectors[some].T
+            for query, own_candidates, product in zip(queries[block], near[:, some], products):
+                at, rough = some[own_candidates], product[own_candidates]
+                if len(at) > count:  # rounding may reorder near ties, so these are kept for the exact sums
+                    least = np.partition(rough, len(at) - count)[len(at) - count]
+                    at = at[rough >= least - 1e-9 * max(1.0, abs(least))]
+                exact = (self.vectors[at] * query).sum(axis=1)
+                best = np.lexsort([self.ids[at], -exact])[:count]
+                found.append((self.ids[at[best]], exact[best]))
         return found
 
 
@@ -87,7 +93,9 @@ def _search_block(index: pa.Table, queries: pa.Table) -> pa.Table:
 
 def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = [(i, len(v), v.tobytes()) for i, e in zip(*(c.to_pylist() for c in batch.columns)) if (v := usable_vector(e)) is not None]
+        ids, embeddings = batch.columns
+        pairs = zip(ids.to_pylist(), embeddings.to_numpy(zero_copy_only=False))  # an array for each row, not a list of Python numbers
+        rows = [(i, len(v), v.tobytes()) for i, e in pairs if (v := usable_vector(e)) is not None]
         ids, sizes, data = zip(*rows) if rows else ([], [], [])
         yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sizes, pa.int64()), pa.array(data, pa.binary())],
                                          ["vec_id", "size", "vector"])

@@ -3,6 +3,7 @@
 import gzip
 
 import numpy as np
+import pyarrow as pa
 
 from laptrace.llm import archives, vector_duplicates, vector_search
 
@@ -40,6 +41,40 @@ def test_nearest_vectors(spark):
         assert [r["vec_id"] for r in own] == best
 
 
+def test_unusable_vectors_in_any_form():
+    """Lists and Arrow's arrays, of integers too; only the last vector is whole, finite and not zero."""
+    rows = [None, [], [0, 0], [1, None], [None, None], [1, 2]]
+    for kind in (pa.float32(), pa.float64(), pa.int64()):
+        for form in (rows, pa.array(rows, pa.list_(kind)).to_numpy(zero_copy_only=False)):
+            found = [vector_duplicates.usable_vector(values) for values in form]
+            assert found[:-1] == [None] * 5 and found[-1].tolist() == [1.0, 2.0] and found[-1].dtype == np.float64
+    assert vector_duplicates.usable_vector([1.0, float("inf")]) is None
+
+
+def test_candidates_are_read_once_for_many_queries():
+    """Queries share the reading of candidates.  All rows of so small a table are candidates; ids repeat and some scores tie."""
+    class Counted(np.ndarray):
+        rows = 0
+
+        def __getitem__(self, at):
+            Counted.rows += len(at)
+            return np.asarray(self)[at]
+
+    rng = np.random.default_rng(3)
+    data = rng.standard_normal((160, 8))
+    data[70:90] = data[:20]
+    ids = np.arange(160) % 150
+    forest = vector_search.HashForest(ids, data)
+    forest.vectors = data.view(Counted)
+    found = forest.search(data[:100], ids[:100], 20)
+    assert Counted.rows < 50 * len(found)
+    for n, (near, scores) in enumerate(found):
+        others = np.flatnonzero(ids != ids[n])
+        exact = (data[others] * data[n]).sum(axis=1)
+        best = np.lexsort([ids[others], -exact])[:20]
+        assert near.tolist() == ids[others[best]].tolist() and scores.tolist() == exact[best].tolist()
+
+
 def test_archives_round_trip(spark, tmp_path):
     """Made-up pages in an archive of each version, as crawlers wrote them; equal payloads, an empty one, line breaks inside, and a name look-up."""
     pages = [b"<p>a\r\n\r\nb</p>", b"same", b"", b"same", "é\n".encode()]
